@@ -1,0 +1,71 @@
+"""Versioned registry folders shared by the streaming jobs.
+
+A stream keeps its registry as a series of versions under one base folder. Each
+version is written whole to a fresh folder ``<base>/registry/<version>-<nonce>``: the
+six tables plus a ``last_change`` table (the ordering key of the change applied to each
+address). Only once everything is written does ``<base>/commits`` record the version
+and its folder, and readers go through that log. A micro-batch writes version
+``batch_id + 1``; when it is retried, a version already in the log is not written
+again, and a folder left by a failed attempt is simply never referenced. So a change is
+neither applied twice nor lost.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adresko.operators.model import Registry
+from adresko.sources.registry_io import read_registry, write_registry
+
+COMMIT_SCHEMA = "version long, path string"
+
+
+def _commits(spark: SparkSession, base: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/commits")
+    except Exception:
+        return None
+
+
+def committed_path(spark: SparkSession, base: str, version: int) -> str | None:
+    commits = _commits(spark, base)
+    if commits is None:
+        return None
+    row = commits.where(F.col("version") == version).agg(F.min("path")).first()
+    return row[0] if row else None
+
+
+def latest_version(spark: SparkSession, base: str) -> int:
+    commits = _commits(spark, base)
+    row = commits.agg(F.max("version")).first() if commits is not None else None
+    if row is None or row[0] is None:
+        raise FileNotFoundError(f"no registry version under {base}")
+    return int(row[0])
+
+
+def publish_version(
+    spark: SparkSession, base: str, version: int, reg: Registry, last_change: DataFrame
+) -> str:
+    """Write and record one version unless an earlier attempt already recorded it."""
+    done = committed_path(spark, base, version)
+    if done:
+        return done
+    path = f"{base}/registry/{version:012d}-{uuid.uuid4().hex}"
+    write_registry(reg, path, extra={"last_change": last_change})
+    spark.createDataFrame([(version, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{base}/commits"
+    )
+    return path
+
+
+def read_version(
+    spark: SparkSession, base: str, version: int, key_schema: T.StructType | str
+) -> tuple[Registry, DataFrame]:
+    path = committed_path(spark, base, version)
+    if path is None:
+        raise FileNotFoundError(f"registry version {version} is not committed under {base}")
+    return read_registry(spark, path), spark.read.schema(key_schema).parquet(f"{path}/last_change")
