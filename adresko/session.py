@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,16 +28,26 @@ def build_session(master: str | None = None, app_name: str = "adresko", **conf:
     return builder.getOrCreate()
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path under the cluster's shared checkpoint folder.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or stage a whole table write there; the folder comes from
-    ``spark.checkpoint.dir``, which a cluster points at shared storage.
+    A cluster must name one on shared storage; without it the job stops rather than
+    write to a machine-local folder. Only a local-mode session that names none gets a
+    fresh temporary folder, recorded in its settings so later jobs reuse it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    base = tempfile.mkdtemp(prefix="adresko-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    return base
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path under the session's checkpoint folder, for lineage cuts and outputs."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -45,8 +56,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir() or checkpoint_root(spark)
