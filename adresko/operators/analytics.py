@@ -15,20 +15,22 @@ from adresko.operators.model import build_communes
 from adresko.plans.ordering import rank_within_groups
 from adresko.schema import ESSENTIAL_FIELDS
 
-COUNT = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def count_by_commune_and_type(flat: DataFrame) -> DataFrame:
     """Addresses per (commune code, street type); NULL type is its own group."""
     return flat.groupBy("code_insee", "type_voie").agg(
-        F.max("nom_commune").alias("nom_commune"), COUNT.alias("address_count")
+        F.max("nom_commune").alias("nom_commune"), _count().alias("address_count")
     ).select("code_insee", "nom_commune", "type_voie", "address_count")
 
 
 def count_subtotals(flat: DataFrame) -> DataFrame:
     """Per-commune and per-type subtotals and the grand total, from one grouping-sets pass."""
     g = flat.groupingSets([["code_insee"], ["type_voie"], []], "code_insee", "type_voie").agg(
-        F.grouping_id().alias("gid"), COUNT.alias("address_count")
+        F.grouping_id().alias("gid"), _count().alias("address_count")
     )
     level = (
         F.when(F.col("gid") == 1, F.lit("commune"))
@@ -53,7 +55,7 @@ def exact_duplicates(staged: DataFrame, include_rep: bool = False) -> DataFrame:
     """
     key = DUPLICATE_KEY + (["rep"] if include_rep else [])
     grouped = staged.groupBy(*key).agg(
-        COUNT.alias("row_count"), F.array_sort(F.collect_list("id")).alias("ids")
+        _count().alias("row_count"), F.array_sort(F.collect_list("id")).alias("ids")
     ).where(F.col("row_count") > 1)
     rep = F.col("rep") if include_rep else F.lit(None).cast("string").alias("rep")
     return grouped.select(*DUPLICATE_KEY, rep, "row_count", "ids")
@@ -64,7 +66,7 @@ def high_volume_postal_codes(staged: DataFrame, threshold: int = 10000) -> DataF
     return (
         staged.where(F.col("code_postal").isNotNull())
         .groupBy("code_postal")
-        .agg(COUNT.alias("address_count"), F.count_distinct("code_insee").alias("communes"))
+        .agg(_count().alias("address_count"), F.count_distinct("code_insee").alias("communes"))
         .where(F.col("address_count") > threshold)
     )
 
@@ -74,7 +76,7 @@ def average_addresses(flat: DataFrame) -> DataFrame:
 
     All four read the (commune, type) counts, so the address table is shuffled once.
     """
-    pairs = flat.groupBy("code_insee", "type_voie").agg(COUNT.alias("n"))
+    pairs = flat.groupBy("code_insee", "type_voie").agg(_count().alias("n"))
     null_type = F.lit(None).cast("string").alias("type_voie")
     per_commune = pairs.groupBy("code_insee").agg(F.sum("n").alias("n")).agg(
         F.count(F.lit(1)).alias("groups"), F.avg("n").alias("mean_addresses")
@@ -99,7 +101,7 @@ def _completeness_aggs() -> list:
         all_four = all_four & F.col(f).isNotNull()
     return [F.count(f).alias(f) for f in ESSENTIAL_FIELDS] + [
         F.count_if(all_four).alias("all"),
-        COUNT.alias("total"),
+        _count().alias("total"),
     ]
 
 
@@ -158,7 +160,7 @@ def commune_addresses(flat: DataFrame, code_insee: str) -> DataFrame:
 def top_communes(flat: DataFrame, n: int = 10) -> DataFrame:
     """The n communes with most addresses; ties go to the smaller code."""
     counts = flat.groupBy("code_insee").agg(
-        F.max("nom_commune").alias("nom_commune"), COUNT.alias("address_count")
+        F.max("nom_commune").alias("nom_commune"), _count().alias("address_count")
     )
     top = counts.orderBy(F.col("address_count").desc(), F.col("code_insee").asc()).limit(n)
     w = Window.orderBy(F.col("address_count").desc(), F.col("code_insee").asc())
@@ -190,7 +192,7 @@ def commune_summary(flat: DataFrame) -> DataFrame:
     return flat.groupBy("code_insee").agg(
         F.max("nom_commune").alias("nom_commune"),
         F.max("code_departement").alias("code_departement"),
-        COUNT.alias("addresses"),
+        _count().alias("addresses"),
         F.count_distinct("id_voie").alias("streets"),
         F.count_distinct("code_postal").alias("postal_codes"),
         F.avg(geo.cast("double")).alias("geolocated_share"),
@@ -206,7 +208,7 @@ def street_summary(flat: DataFrame) -> DataFrame:
         F.max("code_insee").alias("code_insee"),
         F.max("nom_voie").alias("nom_voie"),
         F.max("type_voie").alias("type_voie"),
-        COUNT.alias("addresses"),
+        _count().alias("addresses"),
         F.min("numero").alias("min_numero"),
         F.max("numero").alias("max_numero"),
         F.count_if(F.col("lon").isNotNull() & F.col("lat").isNotNull()).alias("geolocated"),
@@ -231,11 +233,11 @@ def street_summary(flat: DataFrame) -> DataFrame:
 
 def shared_parcels(links: DataFrame, addresses: DataFrame) -> DataFrame:
     """Parcels linked to two or more addresses, with those addresses and their communes."""
-    counts = links.groupBy("id_parcelle").agg(COUNT.alias("address_count")).where(F.col("address_count") >= 2)
+    counts = links.groupBy("id_parcelle").agg(_count().alias("address_count")).where(F.col("address_count") >= 2)
     shared = links.join(counts.select("id_parcelle"), "id_parcelle", "left_semi")
     with_commune = shared.join(addresses.select("id", "code_insee"), "id", "left")
     return with_commune.groupBy("id_parcelle").agg(
-        COUNT.alias("address_count"),
+        _count().alias("address_count"),
         F.array_sort(F.collect_list("id")).alias("ids"),
         F.count_distinct("code_insee").alias("communes"),
     )
@@ -245,7 +247,7 @@ def _name_conflicts(staged: DataFrame, key: str, name: str) -> DataFrame:
     per_name = (
         staged.where(F.col(key).isNotNull() & F.col(name).isNotNull())
         .groupBy(key, name)
-        .agg(COUNT.alias("n"))
+        .agg(_count().alias("n"))
     )
     return (
         per_name.groupBy(key)
@@ -288,7 +290,7 @@ def former_commune_counts(former: DataFrame, flat: DataFrame) -> DataFrame:
     """Addresses per former commune, with the commune that absorbed it."""
     keys = ["code_insee", "code_insee_ancienne_commune"]
     counts = flat.where(F.col("code_insee_ancienne_commune").isNotNull()).groupBy(*keys).agg(
-        COUNT.alias("addresses")
+        _count().alias("addresses")
     )
     return former.join(counts, keys, "left").select(
         *keys, "nom_ancienne_commune", F.coalesce("addresses", F.lit(0)).alias("addresses")
@@ -298,7 +300,7 @@ def former_commune_counts(former: DataFrame, flat: DataFrame) -> DataFrame:
 def approx_department_counts(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per department: exact rows and HyperLogLog++ estimates of distinct ids, streets, communes."""
     return staged.groupBy("code_departement").agg(
-        COUNT.alias("rows"),
+        _count().alias("rows"),
         F.approx_count_distinct("id", rsd).cast("double").alias("approx_addresses"),
         F.approx_count_distinct("id_voie", rsd).cast("double").alias("approx_streets"),
         F.approx_count_distinct("code_insee", rsd).cast("double").alias("approx_communes"),
@@ -311,7 +313,7 @@ def postal_pair_coverage(staged: DataFrame, postal_ref: DataFrame) -> DataFrame:
     observed = (
         staged.where(F.col("code_insee").isNotNull() & F.col("code_postal").isNotNull())
         .groupBy(*keys)
-        .agg(COUNT.alias("address_rows_count"))
+        .agg(_count().alias("address_rows_count"))
         .withColumn("_obs", F.lit(True))
     )
     ref = postal_ref.select(*keys).distinct().withColumn("_ref", F.lit(True))

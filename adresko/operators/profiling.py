@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from adresko.functions.text import clean_text, is_blank
 from adresko.schema import REGISTRY_COLUMNS, REGISTRY_KEYS
 
-COUNT = F.count(F.lit(1))
+
+def _count():
+    return F.count(F.lit(1))
 
 
 def _stack(df: DataFrame, columns: list[str], value=lambda c: F.col(c)) -> DataFrame:
@@ -42,7 +44,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         _stack(raw, cols, lambda c: F.col(c).cast("string"))
         .where(F.col("value").isNotNull())
         .groupBy("position", "column_name", "value")
-        .agg(COUNT.alias("n"))
+        .agg(_count().alias("n"))
     )
     stats = per_value.groupBy("position", "column_name").agg(
         F.sum("n").alias("non_null"),
@@ -149,7 +151,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
 def missing_values(raw: DataFrame) -> DataFrame:
     """Per column: rows whose value is NULL or only white space, and their share."""
     cols = raw.columns
-    one = raw.agg(*[F.count_if(is_blank(F.col(c).cast("string"))).alias(c) for c in cols], COUNT.alias("__total"))
+    one = raw.agg(*[F.count_if(is_blank(F.col(c).cast("string"))).alias(c) for c in cols], _count().alias("__total"))
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in cols])
     return one.select("__total", F.inline(rows)).select(
         "column_name",
@@ -160,10 +162,10 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def _group_stats(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    groups = df.groupBy(*key).agg(COUNT.alias("n"))
+    groups = df.groupBy(*key).agg(_count().alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
-        COUNT.alias("distinct_keys"),
+        _count().alias("distinct_keys"),
         F.count_if(F.col("n") > 1).alias("repeated_groups"),
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("rows_in_repeated_groups"),
     ).select(
@@ -198,7 +200,7 @@ def candidate_keys(staged: DataFrame, candidates: list[list[str]] | None = None)
         for c in cols:
             any_null = any_null | F.col(c).isNull()
         flagged = staged.select(*cols, any_null.alias("_null"))
-        groups = flagged.groupBy("_null", *cols).agg(COUNT.alias("n"))
+        groups = flagged.groupBy("_null", *cols).agg(_count().alias("n"))
         row = groups.agg(
             F.coalesce(F.sum(F.when(F.col("_null"), F.col("n"))), F.lit(0)).cast("long").alias("null_rows"),
             F.count_if(~F.col("_null")).alias("distinct_values"),
@@ -246,13 +248,13 @@ def functional_dependencies(staged: DataFrame, pairs: list[tuple[str, str]] | No
         ]
     )
     stacked = staged.select(F.inline(cells)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    per_ab = stacked.groupBy("dep", "a", "b").agg(COUNT.alias("n"))
+    per_ab = stacked.groupBy("dep", "a", "b").agg(_count().alias("n"))
     per_a = per_ab.groupBy("dep", "a").agg(
-        F.sum("n").alias("rows"), F.max("n").alias("top"), COUNT.alias("nb")
+        F.sum("n").alias("rows"), F.max("n").alias("top"), _count().alias("nb")
     )
     per_dep = per_a.groupBy("dep").agg(
         F.sum("rows").alias("rows"),
-        COUNT.alias("determinant_values"),
+        _count().alias("determinant_values"),
         F.count_if(F.col("nb") >= 2).alias("violating_values"),
         F.sum(F.col("rows") - F.col("top")).alias("rows_to_remove"),
     )
@@ -291,10 +293,10 @@ def relationship_cardinality(staged: DataFrame) -> DataFrame:
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
     pairs = pairs.distinct()
-    per_left = pairs.groupBy("rel", "l").agg(COUNT.alias("n")).groupBy("rel").agg(
+    per_left = pairs.groupBy("rel", "l").agg(_count().alias("n")).groupBy("rel").agg(
         F.sum("n").alias("pairs"), F.min("n").alias("min_rpl"), F.max("n").alias("max_rpl")
     )
-    per_right = pairs.groupBy("rel", "r").agg(COUNT.alias("n")).groupBy("rel").agg(
+    per_right = pairs.groupBy("rel", "r").agg(_count().alias("n")).groupBy("rel").agg(
         F.min("n").alias("min_lpr"), F.max("n").alias("max_lpr")
     )
     names = staged.sparkSession.createDataFrame(
@@ -364,7 +366,7 @@ def column_stats(df: DataFrame) -> DataFrame:
     per_value = (
         _stack(df, df.columns, lambda c: F.col(c).cast("string"))
         .groupBy("column_name", "value")
-        .agg(COUNT.alias("n"))
+        .agg(_count().alias("n"))
     )
     return per_value.groupBy("column_name").agg(
         F.sum("n").cast("long").alias("rows"),
@@ -429,7 +431,7 @@ def footprint(df: DataFrame, name: str) -> DataFrame:
         F.lit(0).cast("long"),
     )
     return df.agg(
-        COUNT.alias("rows"),
+        _count().alias("rows"),
         F.coalesce(F.sum(filled), F.lit(0)).cast("long").alias("filled_cells"),
         F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("value_bytes"),
     ).select(F.lit(name).alias("table_name"), "rows", "filled_cells", "value_bytes")

@@ -39,3 +39,13 @@ def small_dir(data_root):
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="adresko-case-")
+
+
+def pytest_configure(config):
+    import sys
+
+    here = os.path.dirname(__file__)
+    root = os.path.dirname(here)
+    for p in (here, root):
+        if p not in sys.path:
+            sys.path.insert(0, p)
