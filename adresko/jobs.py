@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,8 +98,12 @@ def build_parcel_links(spark: SparkSession, d: str) -> DataFrame:
 
 def build_registry(spark: SparkSession, d: str) -> DataFrame:
     """Write the six tables and the rejects to a new folder; return the written row counts."""
-    reg, rejects = model.normalize(_staged(spark, d), AT0)
-    path = write_registry(reg, scratch_path(spark, "registry"), extra={"rejects": rejects})
+    staged = _staged(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg, rejects = model.normalize(staged, AT0)
+        path = write_registry(reg, scratch_path(spark, "registry"), extra={"rejects": rejects})
+    finally:
+        staged.unpersist()
     written = read_registry(spark, path)
     parts = [t.select(F.lit(n).alias("table_name")) for n, t in written.tables().items()]
     parts.append(spark.read.parquet(f"{path}/rejects").select(F.lit("rejects").alias("table_name")))
@@ -341,33 +346,61 @@ def _publish(spark: SparkSession, reg: model.Registry, report: DataFrame, name:
     return spark.read.schema(report.schema).parquet(f"{path}/report")
 
 
+def _stored_registry(spark: SparkSession, d: str) -> model.Registry:
+    """The registry built from address_rows, written once and reopened.
+
+    Change jobs start from a stored registry, as they would in production: the six
+    tables are written once from the staged rows (kept on executors while they are
+    written) and every later step reads the small written tables instead of
+    re-deriving them from the raw rows.
+    """
+    staged = _staged(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reg, _ = model.normalize(staged, AT0)
+        path = write_registry(reg, scratch_path(spark, "registry"))
+    finally:
+        staged.unpersist()
+    return read_registry(spark, path)
+
+
+def _with_validated(spark: SparkSession, d: str, apply, name: str) -> DataFrame:
+    """Run a change job over the validated batch, kept on executors while it is written."""
+    reg = _stored_registry(spark, d)
+    validated = _validated(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_reg, report = apply(reg, validated, AT1)
+        return _publish(spark, new_reg, report, name)
+    finally:
+        validated.unpersist()
+
+
 def upsert_address_changes(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, outcomes = changes.upsert_changes(_registry(spark, d), _validated(spark, d), AT1)
-    return _publish(spark, new_reg, outcomes, "upsert")
+    """The insert-or-update procedure over the change batch; one outcome per change."""
+    return _with_validated(spark, d, changes.upsert_changes, "upsert")
 
 
 def insert_addresses(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, outcomes = changes.insert_addresses(_registry(spark, d), _validated(spark, d), AT1)
-    return _publish(spark, new_reg, outcomes, "insert")
+    """Insert complete new addresses from the change batch; one outcome per change."""
+    return _with_validated(spark, d, changes.insert_addresses, "insert")
 
 
 def rename_address_street(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, report = changes.rename_address_street(_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
+    new_reg, report = changes.rename_address_street(_stored_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
     return _publish(spark, new_reg, report, "rename-address")
 
 
 def rename_street(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, report = changes.rename_street(_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
+    new_reg, report = changes.rename_street(_stored_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
     return _publish(spark, new_reg, report, "rename-street")
 
 
 def delete_incomplete_addresses(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, removed = changes.delete_incomplete(_registry(spark, d))
+    new_reg, removed = changes.delete_incomplete(_stored_registry(spark, d))
     return _publish(spark, new_reg, removed, "delete-incomplete")
 
 
 def stamp_changes(spark: SparkSession, d: str) -> DataFrame:
-    reg = _registry(spark, d)
+    reg = _stored_registry(spark, d)
     old = changes.addresses_with_parcels(reg)
     new_reg, _ = changes.upsert_changes(reg, _validated(spark, d), AT1)
     new = changes.addresses_with_parcels(new_reg)

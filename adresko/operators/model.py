@@ -146,7 +146,9 @@ def winning_rows(staged: DataFrame) -> DataFrame:
     order with NULLs first. Partial aggregation keeps one candidate per id per task.
     """
     rows = staged.where(F.col("id").isNotNull() & F.col("code_insee").isNotNull())
-    rest = [c for c in staged.columns if c not in SOURCE_COLUMNS]
+    # Only what the address and parcel tables need rides along: fields inside the
+    # aggregated struct cannot be pruned later, and the street type is costly to derive.
+    rest = [c for c in staged.columns if c not in SOURCE_COLUMNS and c not in ("type_voie", "source_file")]
     key = F.struct(*_winner_order_key(), *[F.col(c) for c in SOURCE_COLUMNS], *[F.col(c) for c in rest])
     return (
         rows.groupBy("id")

@@ -40,14 +40,15 @@ def table_schema(name: str) -> T.StructType:
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Write one table partitioned by department, each file holding a sorted key range.
+    """Write one table partitioned by department, files sorted by ``sort_by``.
 
-    A range shuffle (rather than a hash shuffle on the department) spreads a very large
-    department over many tasks and files, while every file still covers a narrow,
-    contiguous key range that min/max statistics can skip.
+    A rebalance on the department lets adaptive execution size the write tasks from
+    measured shuffle data: small departments are coalesced into one file, and a
+    department holding a third of the country is split over many tasks. Within each
+    file rows are sorted, which keeps row-group statistics narrow.
     """
-    keys = [PARTITION_COLUMN, *(sort_by or [])]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = sort_by or []
+    out = df.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *keys)
     out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
 
 

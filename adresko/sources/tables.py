@@ -6,5 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One input table, stored as ``<data_dir>/<name>.parquet``.
+
+    Parquet splits no finer than a row group, so a small table written as one row group
+    is scanned by a single task. When a scan yields fewer splits than the cluster has
+    cores, its rows are spread evenly over the cores before the per-row work (staging is
+    text-heavy). A national table yields far more splits than cores and is left as is,
+    so at scale this adds no shuffle.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
