@@ -465,7 +465,7 @@ def cluster_address_table(spark: SparkSession, d: str) -> DataFrame:
     adresse = _registry(spark, d).adresse
     path = scratch_path(spark, "clustered-adresse")
     layout.cluster_table(adresse, path, ["code_insee", "id_voie", "numero"], bloom=["id"])
-    return spark.read.parquet(path).select(
+    return spark.read.schema(adresse.schema).parquet(path).select(
         "id", "id_voie", "code_insee", "code_postal", "numero", "lon", "lat", "code_departement"
     )
 
