@@ -39,19 +39,27 @@ def is_blank(c: Column | str) -> Column:
     return _col(c).isNull() | (trim_ws(c) == "")
 
 
+def _only(t: Column, allowed: str) -> Column:
+    """True when every character of ``t`` is one of ``allowed`` (no regex needed)."""
+    return F.translate(t, allowed, "") == ""
+
+
 def digits_to_int(c: Column | str) -> Column:
     """Integer value of text made of the digits 0-9 only, else NULL (also on overflow)."""
     t = _col(c)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    return F.when(_only(t, "0123456789") & (F.length(t) > 0), t.try_cast("int"))
 
 
 def plain_number_to_double(c: Column | str) -> Column:
     """Double value of a plain decimal number (sign, digits, at most one dot), else NULL.
 
-    'NaN', 'Infinity', '1e2' and '5,42' are not plain numbers and give NULL.
+    'NaN', 'Infinity', '1e2' and '5,42' are not plain numbers and give NULL: only digits,
+    a dot and a sign may appear, and the cast itself refuses a misplaced sign, a second
+    dot or a lone dot.
     """
     t = _col(c)
-    return F.when(t.rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), t.try_cast("double"))
+    has_digit = F.length(F.translate(t, ".+-", "")) > 0
+    return F.when(_only(t, "0123456789.+-") & has_digit, t.try_cast("double"))
 
 
 def flag_to_bool(c: Column | str) -> Column:

@@ -26,6 +26,7 @@ from adresko.plans.graph import parcel_groups
 from adresko.plans.sql import register_sql
 from adresko.session import scratch_path
 from adresko.sources import department_files as files
+from adresko.sources import store
 from adresko.sources.registry_io import read_registry, write_registry
 from adresko.sources.sampling import sample_by_id
 from adresko.sources.tables import read_table
@@ -39,12 +40,11 @@ def _raw(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, d: str) -> DataFrame:
-    return _stage(_raw(spark, d))
+    return store.staged_rows(spark, d)
 
 
 def _registry(spark: SparkSession, d: str) -> model.Registry:
-    reg, _ = model.normalize(_staged(spark, d), AT0)
-    return reg
+    return store.registry(spark, d)
 
 
 def _flat(spark: SparkSession, d: str) -> DataFrame:
@@ -98,12 +98,8 @@ def build_parcel_links(spark: SparkSession, d: str) -> DataFrame:
 
 def build_registry(spark: SparkSession, d: str) -> DataFrame:
     """Write the six tables and the rejects to a new folder; return the written row counts."""
-    staged = _staged(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reg, rejects = model.normalize(staged, AT0)
-        path = write_registry(reg, scratch_path(spark, "registry"), extra={"rejects": rejects})
-    finally:
-        staged.unpersist()
+    reg, rejects = model.normalize(_staged(spark, d), AT0)
+    path = write_registry(reg, scratch_path(spark, "registry"), extra={"rejects": rejects})
     written = read_registry(spark, path)
     parts = [t.select(F.lit(n).alias("table_name")) for n, t in written.tables().items()]
     parts.append(spark.read.parquet(f"{path}/rejects").select(F.lit("rejects").alias("table_name")))
@@ -118,9 +114,7 @@ def denormalize_registry(spark: SparkSession, d: str) -> DataFrame:
 
 
 def roundtrip_diff(spark: SparkSession, d: str) -> DataFrame:
-    staged = _staged(spark, d)
-    reg, _ = model.normalize(staged, AT0)
-    return model.roundtrip_diff(staged, model.denormalize(reg))
+    return model.roundtrip_diff(_staged(spark, d), _flat(spark, d))
 
 
 def integrity_violations(spark: SparkSession, d: str) -> DataFrame:
@@ -328,9 +322,7 @@ def data_dictionary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def normalization_footprint(spark: SparkSession, d: str) -> DataFrame:
-    staged = _staged(spark, d)
-    reg, _ = model.normalize(staged, AT0)
-    return profiling.normalization_footprint(staged, reg.tables())
+    return profiling.normalization_footprint(_staged(spark, d), _registry(spark, d).tables())
 
 
 # Changes
@@ -347,20 +339,8 @@ def _publish(spark: SparkSession, reg: model.Registry, report: DataFrame, name:
 
 
 def _stored_registry(spark: SparkSession, d: str) -> model.Registry:
-    """The registry built from address_rows, written once and reopened.
-
-    Change jobs start from a stored registry, as they would in production: the six
-    tables are written once from the staged rows (kept on executors while they are
-    written) and every later step reads the small written tables instead of
-    re-deriving them from the raw rows.
-    """
-    staged = _staged(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reg, _ = model.normalize(staged, AT0)
-        path = write_registry(reg, scratch_path(spark, "registry"))
-    finally:
-        staged.unpersist()
-    return read_registry(spark, path)
+    """The registry built from address_rows, as stored for this input folder."""
+    return store.registry(spark, d)
 
 
 def _with_validated(spark: SparkSession, d: str, apply, name: str) -> DataFrame:

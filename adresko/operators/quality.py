@@ -170,61 +170,65 @@ def duplicate_rows(staged: DataFrame) -> DataFrame:
 def address_anomalies(staged: DataFrame, postal_ref: DataFrame, boxes: DataFrame) -> DataFrame:
     """Every (id, reason) found by the checks, with the row's commune and department.
 
-    Each check contributes (id, reason, code_insee, code_departement) rows; one final
-    aggregation removes repeats and keeps the smallest codes.
+    One pass: the lookups are attached to each row as flags (official pair known,
+    department box, member of a duplicate group), every reason is derived in one
+    projection, and a single aggregation removes repeats and keeps the smallest codes.
+    The duplicate groups are counted over all rows first, partially per task.
     """
-    rows = staged.where(F.col("id").isNotNull())
-
-    def tag(df: DataFrame, reason) -> DataFrame:
-        r = reason if isinstance(reason, Column) else F.lit(reason)
-        return df.select("id", r.alias("reason"), "code_insee", "code_departement")
-
-    gps = rows.withColumn("_r", gps_reason("lon", "lat")).where(F.col("_r").isNotNull())
-    idm = rows.withColumn("_r", id_mismatch_reason()).where(F.col("_r").isNotNull())
-    proj = rows.where(
-        gps_reason("lon", "lat").isNull()
+    ref = postal_ref.select("code_insee", "code_postal").distinct().withColumn("_pair_known", F.lit(True))
+    b = F.broadcast(
+        boxes.select(F.col("code_departement").alias("_box_dep"), "min_lon", "max_lon", "min_lat", "max_lat")
+    )
+    groups = (
+        staged.groupBy(*DUPLICATE_KEY)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY], F.lit(True).alias("_dup"))
+    )
+    same_key = None
+    for c in DUPLICATE_KEY:
+        e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        same_key = e if same_key is None else same_key & e
+    rows = (
+        staged.where(F.col("id").isNotNull())
+        .join(b, F.col("code_departement") == F.col("_box_dep"), "left")
+        .join(ref, ["code_insee", "code_postal"], "left")
+        .join(groups, same_key, "left")
+    )
+    gps = gps_reason("lon", "lat")
+    p = to_lambert93("lon", "lat")
+    projected = (
+        gps.isNull()
         & F.col("x").isNotNull()
         & F.col("y").isNotNull()
         & ~F.coalesce(F.col("code_departement").startswith("97"), F.lit(False))
     )
-    proj_rows = _projection_failing_rows(proj)
-    label = rows.where(
+    far = ~(is_finite(p["px"]) & is_finite(p["py"])) | (
+        F.sqrt((F.col("x") - p["px"]) ** 2 + (F.col("y") - p["py"]) ** 2) > F.lit(1.0)
+    )
+    label = (
         F.col("nom_voie").isNotNull()
         & F.col("nom_afnor").isNotNull()
         & (fold_text("nom_voie") != fold_text("nom_afnor"))
     )
-    ref = postal_ref.select("code_insee", "code_postal").distinct()
-    postal = rows.where(F.col("code_postal").isNotNull()).join(ref, ["code_insee", "code_postal"], "left_anti")
-    b = F.broadcast(boxes.select("code_departement", "min_lon", "max_lon", "min_lat", "max_lat"))
-    outside = rows.where(gps_reason("lon", "lat").isNull()).join(b, "code_departement", "inner").where(outside_box())
-    dups = duplicate_rows(staged).where(F.col("id").isNotNull())
-    incomplete = rows.where(incomplete_condition())
-    parts = [
-        tag(gps, F.col("_r")),
-        tag(outside, "outside_department"),
-        tag(idm, F.concat(F.lit("id_"), F.col("_r"))),
-        tag(proj_rows, "projection"),
-        tag(label, "label"),
-        tag(postal, "postal_mismatch"),
-        tag(dups, "duplicate"),
-        tag(incomplete, "incomplete"),
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("id", "reason").agg(
+    reasons = F.array_compact(
+        F.array(
+            gps,
+            F.when(gps.isNull() & F.col("_box_dep").isNotNull() & outside_box(), F.lit("outside_department")),
+            F.concat(F.lit("id_"), id_mismatch_reason()),
+            F.when(projected & far, F.lit("projection")),
+            F.when(label, F.lit("label")),
+            F.when(F.col("code_postal").isNotNull() & F.col("_pair_known").isNull(), F.lit("postal_mismatch")),
+            F.when(F.col("_dup"), F.lit("duplicate")),
+            F.when(incomplete_condition(), F.lit("incomplete")),
+        )
+    )
+    tagged = rows.select("id", "code_insee", "code_departement", F.explode(reasons).alias("reason"))
+    return tagged.groupBy("id", "reason").agg(
         F.min("code_insee").alias("code_insee"), F.min("code_departement").alias("code_departement")
     )
 
 
-def _projection_failing_rows(rows: DataFrame, tolerance_m: float = 1.0) -> DataFrame:
-    p = to_lambert93("lon", "lat")
-    px, py = p["px"], p["py"]
-    finite = is_finite(px) & is_finite(py)
-    dist = F.sqrt((F.col("x") - px) ** 2 + (F.col("y") - py) ** 2)
-    return rows.where(~finite | (dist > F.lit(float(tolerance_m))))
-
-
 def quality_by_department(anomalies: DataFrame, staged: DataFrame) -> DataFrame:
     """Anomalous ids per department and reason, against the department's distinct ids."""
     per_reason = anomalies.groupBy("code_departement", "reason").agg(F.count_distinct("id").alias("ids"))

@@ -4,6 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Number of scan splits per (application, path): finding it plans the scan, which is
+# worth doing once per table rather than once per job.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def _scan_splits(spark: SparkSession, path: str, df: DataFrame) -> int:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _SPLITS:
+        _SPLITS[key] = df.rdd.getNumPartitions()
+    return _SPLITS[key]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, stored as ``<data_dir>/<name>.parquet``.
@@ -14,8 +25,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     text-heavy). A national table yields far more splits than cores and is left as is,
     so at scale this adds no shuffle.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if _scan_splits(spark, path, df) < cores:
         return df.repartition(cores)
     return df
