@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ["staged_rows", "staged_changes", "registry_tables"]
+_SHARED = ["staged_rows", "staged_changes", "registry_tables", "validated_changes"]
 
 
 def _read(name: str) -> str:
