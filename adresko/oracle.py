@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = ["staged_rows", "staged_changes", "registry_tables", "validated_changes"]
+_SHARED = ["staged_rows", "staged_changes", "registry_tables", "validated_changes", "csv_line_rules"]
 
 
 def _read(name: str) -> str:
