@@ -274,7 +274,8 @@ def deduplicate_addresses(spark: SparkSession, d: str) -> DataFrame:
     rows = quality.deduplicate_addresses(_staged(spark, d))
     path = scratch_path(spark, "deduplicated")
     (
-        rows.repartitionByRange("code_departement", "code_insee", "id")
+        rows.hint("rebalance", "code_departement")
+        .sortWithinPartitions("code_departement", "code_insee", "id")
         .write.mode("errorifexists")
         .partitionBy("code_departement")
         .parquet(path)

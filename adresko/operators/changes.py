@@ -401,7 +401,8 @@ def reload_departments(
 ) -> DataFrame:
     """Addresses after reloading the departments present in ``staged_new``.
 
-    Old addresses of other departments stay as they are. Addresses of reloaded
+    Old addresses of other departments stay as they are, unless the new rows carry
+    their id (an address filed under the wrong department). Addresses of reloaded
     departments are rebuilt from the new rows; an id that existed keeps created_at, and
     keeps updated_at unless one of its columns changed. The reloaded departments form a
     list bounded by the country's departments, so it is broadcast.
@@ -409,7 +410,9 @@ def reload_departments(
     stamp = ts_literal(at)
     departments = staged_new.where(F.col("code_departement").isNotNull()).select("code_departement").distinct()
     rebuilt, _ = build_addresses(staged_new.where(F.col("code_departement").isNotNull()), at)
-    kept = old_addresses.join(F.broadcast(departments), "code_departement", "left_anti")
+    kept = old_addresses.join(F.broadcast(departments), "code_departement", "left_anti").join(
+        rebuilt.select("id"), "id", "left_anti"
+    )
     compared = [c for c in ADDRESS_COLUMNS if c not in ("id", "created_at", "updated_at")]
     o = old_addresses.select("id", *compared, "created_at", "updated_at").alias("o")
     n = rebuilt.alias("n")

@@ -123,3 +123,22 @@ def test_late_changes_brute_force(spark, d):
             if earlier and max(earlier) > r["change_ts"]:
                 want.add(r["change_seq"])
     assert set(r["change_seq"] for r in jobs.late_changes(spark, d).collect()) == want
+
+
+def test_change_jobs_keep_the_registry_sound(spark, d):
+    reg = jobs._registry(spark, d)
+    validated = jobs._validated(spark, d).cache()
+    renames = read_table(spark, d, "street_renames")
+    for new_reg, _ in (
+        changes.upsert_changes(reg, validated),
+        changes.insert_addresses(reg, validated),
+        changes.rename_address_street(reg, renames),
+        changes.rename_street(reg, renames),
+        changes.delete_incomplete(reg),
+    ):
+        assert model.integrity_violations(new_reg).count() == 0
+
+
+def test_reload_keeps_ids_unique(spark, d):
+    out = jobs.reload_departments(spark, d)
+    assert out.count() == out.select("id").distinct().count()
