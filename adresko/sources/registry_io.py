@@ -66,11 +66,22 @@ _SORT = {
 }
 
 
-def write_registry(reg: Registry, path: str, extra: dict[str, DataFrame] | None = None) -> str:
-    """Write the six tables (and any extra tables) under ``path``, then publish it."""
+def write_registry(
+    reg: Registry, path: str, extra: dict[str, DataFrame] | None = None, partitioned: bool = True
+) -> str:
+    """Write the six tables (and any extra tables) under ``path``, then publish it.
+
+    ``partitioned=False`` writes each table as plain files sorted by its key, without
+    department folders: the cheaper layout for short-lived versions such as a stream's
+    state, which is read whole rather than looked up by department.
+    """
     spark = reg.commune.sparkSession
     for name, df in reg.tables().items():
-        write_table(df.select(*REGISTRY_COLUMNS[name]), f"{path}/{name}", _SORT[name])
+        table = df.select(*REGISTRY_COLUMNS[name])
+        if partitioned:
+            write_table(table, f"{path}/{name}", _SORT[name])
+        else:
+            table.sortWithinPartitions(*_SORT[name]).write.mode("errorifexists").parquet(f"{path}/{name}")
     for name, df in (extra or {}).items():
         df.write.mode("errorifexists").parquet(f"{path}/{name}")
     marker = spark.range(1).select(

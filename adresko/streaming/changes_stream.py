@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,13 +51,16 @@ def apply_change_batch(
     prev = last.select("id", F.struct("change_ts", "change_seq").alias("_applied"))
     fresh = validated.join(prev, "id", "left").where(
         F.col("_applied").isNull() | (F.struct("change_ts", "change_seq") > F.col("_applied"))
-    ).drop("_applied")
+    ).drop("_applied").persist(StorageLevel.MEMORY_AND_DISK)
     new_reg, outcomes = changes.upsert_changes(reg, fresh, at)
     won = outcomes.where(F.col("outcome").isin("inserted", "updated", "unchanged")).select(
         "id", "change_ts", "change_seq"
     )
     new_last = last.join(won.select("id"), "id", "left_anti").unionByName(won)
-    state.publish_version(spark, base, version, new_reg, new_last)
+    try:
+        state.publish_version(spark, base, version, new_reg, new_last)
+    finally:
+        fresh.unpersist()
 
 
 def start_change_feed(

@@ -12,6 +12,7 @@ new); rejected records are kept per batch with their reasons.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,14 +48,17 @@ def apply_file_batch(batch: DataFrame, batch_id: int, base: str, postal_ref: Dat
     prev = last.select("id", F.struct("modified_at", "source_file", "line_no").alias("_applied"))
     fresh = validated.join(prev, "id", "left").where(
         F.col("_applied").isNull() | (F.struct("modified_at", "source_file", "line_no") > F.col("_applied"))
-    ).drop("_applied")
+    ).drop("_applied").persist(StorageLevel.MEMORY_AND_DISK)
     new_reg, outcomes = changes.upsert_changes(reg, fresh, F.col("modified_at"), ts="modified_at", seq="_order")
     won = (
         outcomes.where(F.col("outcome").isin("inserted", "updated", "unchanged"))
         .select("id", "modified_at", F.col("_order.source_file").alias("source_file"), F.col("_order.line_no").alias("line_no"))
     )
     new_last = last.join(won.select("id"), "id", "left_anti").unionByName(won)
-    state.publish_version(spark, base, version, new_reg, new_last)
+    try:
+        state.publish_version(spark, base, version, new_reg, new_last)
+    finally:
+        fresh.unpersist()
 
 
 def start_file_feed(

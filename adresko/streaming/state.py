@@ -55,7 +55,7 @@ def publish_version(
     if done:
         return done
     path = f"{base}/registry/{version:012d}-{uuid.uuid4().hex}"
-    write_registry(reg, path, extra={"last_change": last_change})
+    write_registry(reg, path, extra={"last_change": last_change}, partitioned=False)
     spark.createDataFrame([(version, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{base}/commits"
     )
