@@ -69,38 +69,34 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 def profile_columns_approx(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """The column profile in one pass, with a HyperLogLog++ distinct estimate per column.
 
-    No shuffle of values at all: every task folds its rows into one sketch and one
-    min/max per column, and only those partial results are merged.
+    Cells are stacked as (column, value) and grouped by column, so every task folds its
+    rows into one small sketch and one min/max per column and only those partial results
+    are shuffled: no value is shuffled, and no task holds one row with every column's
+    sketch side by side.
     """
     cols = raw.columns
-    aggs = []
-    for c in cols:
-        v = F.col(c).cast("string")
-        aggs += [
-            F.count(v).alias(f"{c}__nn"),
-            F.approx_count_distinct(v, rsd).alias(f"{c}__ad"),
-            F.min(v).alias(f"{c}__min"),
-            F.max(v).alias(f"{c}__max"),
-            F.min(F.length(v)).alias(f"{c}__minl"),
-            F.max(F.length(v)).alias(f"{c}__maxl"),
-        ]
-    one = raw.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__nn").cast("long").alias("non_null"),
-                F.col(f"{c}__ad").cast("double").alias("approx_distinct"),
-                F.col(f"{c}__min").alias("min_value"),
-                F.col(f"{c}__max").alias("max_value"),
-                F.col(f"{c}__minl").cast("int").alias("min_length"),
-                F.col(f"{c}__maxl").cast("int").alias("max_length"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    stats = (
+        _stack(raw, cols, lambda c: F.col(c).cast("string"))
+        .groupBy("position", "column_name")
+        .agg(
+            F.count("value").alias("non_null"),
+            F.approx_count_distinct("value", rsd).alias("approx_distinct"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.min(F.length("value")).alias("min_length"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+    )
+    return _positions(raw.sparkSession, cols).join(stats, ["position", "column_name"], "left").select(
+        "position",
+        "column_name",
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        F.coalesce("approx_distinct", F.lit(0)).cast("double").alias("approx_distinct"),
+        "min_value",
+        "max_value",
+        F.col("min_length").cast("int").alias("min_length"),
+        F.col("max_length").cast("int").alias("max_length"),
     )
-    return one.select(F.inline(rows))
 
 
 INTEGER_PATTERN = "^-?(0|[1-9][0-9]*)$"
