@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adresko.operators.model import Registry
-from adresko.schema import REGISTRY_COLUMNS, RAW_COLUMNS, SOURCE_COLUMNS
+from adresko.schema import REGISTRY_COLUMNS
 
 S, I, D, B, TS, L = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.TimestampType(), T.LongType()
 
@@ -104,7 +104,3 @@ def read_registry(spark: SparkSession, path: str) -> Registry:
     if not is_published(spark, path):
         raise FileNotFoundError(f"no published registry at {path}")
     return Registry(**{name: read_table(spark, f"{path}/{name}", table_schema(name)) for name in REGISTRY_COLUMNS})
-
-
-RAW_SCHEMA = T.StructType([T.StructField(c, S, True) for c in RAW_COLUMNS])
-SOURCE_SCHEMA = T.StructType([T.StructField(c, S, True) for c in SOURCE_COLUMNS])
