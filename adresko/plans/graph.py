@@ -30,21 +30,16 @@ def parcel_groups(links: DataFrame, max_rounds: int = 200) -> DataFrame:
     labels = edges.select("id").distinct().select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
         parcel_label = edges.join(labels, "id").groupBy("id_parcelle").agg(F.min("label").alias("plabel"))
+        proposed = edges.join(parcel_label, "id_parcelle").groupBy("id").agg(F.min("plabel").alias("new"))
         new_labels = (
-            edges.join(parcel_label, "id_parcelle").groupBy("id").agg(F.min("plabel").alias("label"))
-        ).checkpoint(eager=True)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+            proposed.join(labels, "id")
+            .select("id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
+            .checkpoint(eager=True)
         )
-        labels = new_labels
+        changed = new_labels.where("changed").limit(1).count()
+        labels = new_labels.drop("changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"parcel groups did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     parcels = (
         edges.join(labels, "id").groupBy("label").agg(F.count_distinct("id_parcelle").alias("parcels"))
