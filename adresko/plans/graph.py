@@ -1,12 +1,13 @@
-"""Connected components of the address-parcel graph, by iterated minimum labels.
-
-Addresses linked through chains of shared parcels form one land unit. Each address
-starts labelled with its own id; every round, a parcel takes the smallest label of its
-addresses and an address the smallest label of its parcels, both as grouped ``min``
-aggregates with partial merging. Labels only decrease, so the rounds stop when none
-changes, after as many rounds as the longest chain needs. Each round's labels are
-checkpointed to the session's checkpoint folder, so plans stay small and a lost
-executor recomputes one round, not the whole history.
+"""Connected components of a graph held as a table of edges.
+
+Two steps alternate. The first links every larger neighbour of a node to the smallest
+node it can see; the second does the same for its smaller neighbours. Each pair of steps
+about halves the depth of the graph, so a chain settles in a number of rounds that grows
+with the logarithm of its length, and every component ends as a star around its smallest
+node (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A node's
+smallest neighbour is a grouped ``min`` with partial merging, so a node with very many
+neighbours needs no large task. Each round is stored in the shared checkpoint folder,
+which keeps plans small and lets a job survive a lost executor.
 """
 
 from __future__ import annotations
@@ -14,36 +15,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adresko.session import ensure_checkpoint_dir
+from adresko.session import written
 
 
-def parcel_groups(links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per address with parcels: group_id (smallest id of its group), group_size, parcels.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (columns a and b, any order).
 
-    Raises RuntimeError if the labels have not settled after ``max_rounds`` rounds,
-    rather than returning a partial grouping.
+    ``component`` is the smallest node reachable, the node itself included. Edges with a
+    null end are ignored; an edge from a node to itself makes it a component of its own.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select("id", "id_parcelle").where(F.col("id").isNotNull() & F.col("id_parcelle").isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("id").distinct().select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        parcel_label = edges.join(labels, "id").groupBy("id_parcelle").agg(F.min("label").alias("plabel"))
-        proposed = edges.join(parcel_label, "id_parcelle").groupBy("id").agg(F.min("plabel").alias("new"))
-        new_labels = (
-            proposed.join(labels, "id")
-            .select("id", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    pairs = written(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
+        "edges",
+    )
+    before = _fingerprint(pairs)
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        root = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        outward = both.where("v > u").join(root, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = outward.groupBy("u").agg(F.min("v").alias("m"))
+        inward = (
+            outward.join(lowest, "u")
+            .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+            .select("e.u", "e.v")
+            .where("u <> v")
+            .distinct()
         )
-        changed = new_labels.where("changed").limit(1).count()
-        labels = new_labels.drop("changed")
-        if changed == 0:
+        pairs = written(inward, "edges")
+        after = _fingerprint(pairs)
+        if after == before:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+        before = after
+    return nodes.join(pairs.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("component")
+    )
+
+
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Number of edges and a sum over their hashes: equal only for the same set of edges."""
+    h = F.xxhash64("u", "v").cast("decimal(20,0)")
+    return tuple(pairs.agg(F.count(F.lit(1)), F.sum(h)).first())
+
+
+def parcel_groups(links: DataFrame) -> DataFrame:
+    """Per address with parcels: group_id (smallest id of its group), group_size, parcels.
+
+    Addresses linked through chains of shared parcels form one land unit. Every parcel
+    links its addresses to the smallest of them, so a parcel with many addresses gives
+    one edge for each, not one for each pair.
+    """
+    links = links.select("id", "id_parcelle").where(F.col("id").isNotNull() & F.col("id_parcelle").isNotNull()).distinct()
+    hubs = links.groupBy("id_parcelle").agg(F.min("id").alias("a"))
+    found = written(connected_components(links.join(hubs, "id_parcelle").select("a", F.col("id").alias("b"))), "land-units")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     parcels = (
-        edges.join(labels, "id").groupBy("label").agg(F.count_distinct("id_parcelle").alias("parcels"))
+        hubs.join(found, hubs["a"] == found["node"]).groupBy("component").agg(F.count(F.lit(1)).alias("parcels"))
     )
-    return labels.join(sizes, "label").join(parcels, "label").select(
-        "id", F.col("label").alias("group_id"), "group_size", "parcels"
+    return found.join(sizes, "component").join(parcels, "component").select(
+        F.col("node").alias("id"), F.col("component").alias("group_id"), "group_size", "parcels"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC timestamps and adaptive execution, which re-plans
 # joins as broadcasts from measured sizes, coalesces small shuffle partitions and
@@ -58,3 +58,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     sc.setCheckpointDir(checkpoint_root(spark))
     return sc.getCheckpointDir() or checkpoint_root(spark)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored once in the shared checkpoint folder and read back.
+
+    Later steps scan the stored rows instead of recomputing them, and a lost executor
+    cannot take them along.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
