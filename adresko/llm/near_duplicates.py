@@ -7,10 +7,10 @@ densification", Shrivastava 2017). Bands of neighbouring bins are buckets: docum
 the wanted similarity share at least one bucket but for about one pair in a million.
 
 Documents with equal sets are one class, and only its smallest id goes on. Within a bucket
-each class is compared with the bucket's smallest id alone, a star instead of all pairs.
-Classes that this links need no further comparison among themselves. Only buckets that
-still hold unlinked groups are completed, between their groups. Every link is confirmed on
-the full sets.
+each class is compared with one hub alone, a star instead of all pairs. Classes that this
+links need no further comparison among themselves. Where a bucket still holds several
+groups, an exact filter finds the pairs between them that can be similar. Every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresko.llm.byte_text import hash_spans, lower_ascii, mix, slices, text_bytes, word_spans
@@ -91,23 +91,61 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of document ids whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    wanted = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = written(wanted.mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = []
+        for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            keep.append(100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+def confirm_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets, from (id, shingles), are similar enough."""
     left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long")
+
+
+def pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups that can be similar enough; ``groups`` has (id, group).
+
+    Similar sets share one of their rarest shingles: with so many common ones, not all of
+    the common ones can be outside the rarest 15% of a set (prefix filtering; Bayardo, Ma
+    and Srikant, 2007). Shingles that a single set holds fill these places without making
+    a pair, so documents that merely share a frequent passage drop out here.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("shingles")]
+            size = np.array([len(f) for f in found], np.int64)
+            columns = [np.repeat(batch.column(c).to_numpy(), size) for c in ("id", "group")]
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.array(np.repeat(size, size)), pa.array(np.concatenate(found) if found else size)], ["id", "group", "size", "shingle"]
+            )
+
+    rows = sets.join(groups, "id").select("id", "group", "shingles").mapInArrow(unpack, "id long, group long, size long, shingle long")
+    shared = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("group").alias("g"), F.max("group").alias("h")).where("docs > 1")
+    held = rows.join(shared, "shingle")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("docs", "shingle"))
+    alone = F.col("size") - F.count(F.lit(1)).over(Window.partitionBy("id"))
+    rarest = F.col("size") - F.ceil(F.col("size") * MIN_PERCENT / 100) + 1
+    rare = written(
+        held.select("shingle", "id", "group", "size", (F.col("size") - alone).alias("common"), (place + alone).alias("place"), "g", "h")
+        .where((F.col("place") <= rarest) & (F.col("g") != F.col("h")))
+        .drop("place", "g", "h"),
+        "rare-shingles",
+    )
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "common")))
+    most = F.least("common", "other_common")  # two sets share no more than either shares with any other
+    return (
+        rare.join(other, "shingle")
+        .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group")))
+        .where(100 * most >= MIN_PERCENT * (F.col("size") + F.col("other_size") - most))
+        .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+        .distinct()
+    )
 
 
 def link_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -123,36 +161,26 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = features.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
     members = written(features.drop("keys").join(classes, same, "left").select("doc_id", "n_shingles", "first"), "classes")
     chosen = features.join(members.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
-    rows = chosen.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("keys").alias("key")).distinct()
-    hubs = rows.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    buckets = written(rows.join(hubs, "key"), "buckets")
-
-    stars = buckets.where("id <> hub.id").where(_sizes_allow("n_shingles", "hub.n_shingles"))
-    star = stars.groupBy("id").agg(F.min("hub.id").alias("a")).select("a", F.col("id").alias("b"))
-    links = written(confirm_links(star, docs), "links")
+    rows = chosen.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")).distinct()
+    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = written(rows.join(shared, "key"), "buckets")
+    ids = buckets.select(F.col("id").alias("doc_id")).distinct()
+    sets = written(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(_sets, "id long, shingles binary"), "shingle-sets")
+
+    # The hub of a bucket is the document with most company in all of its buckets: the original
+    # of many edited copies rather than one of them. Each document meets its most frequent hub.
+    company = buckets.groupBy("id").agg(F.sum("n").alias("company"))
+    rated = written(buckets.join(company, "id"), "rated-buckets")
+    hubs = rated.groupBy("key").agg(F.max(F.struct("company", "id")).alias("hub"))
+    met = rated.join(hubs, "key").where("id <> hub.id").groupBy("id", "hub").agg(F.count(F.lit(1)).alias("times"))
+    star = met.groupBy("id").agg(F.max(F.struct("times", "hub")).alias("best")).select(F.col("best.hub.id").alias("a"), F.col("id").alias("b"))
+    links = written(confirm_links(star, sets), "links")
     groups = written(connected_components(links), "groups")
 
-    labelled = buckets.join(groups, buckets["id"] == groups["node"], "left").select("key", "id", "n_shingles", F.coalesce("component", "id").alias("group"))
-    split = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-    open_rows = written(labelled.join(split, "key"), "open-buckets")
-    # All but a bucket's largest group meet all of its members: that covers every pair of groups.
-    sizes = open_rows.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("top")).select("key", F.col("top.group").alias("top"))
-    outside = open_rows.join(largest, "key").where("group <> top").select("key", *(F.col(c).alias(f"other_{c}") for c in ("id", "n_shingles", "group")))
-    missing = (
-        outside.join(open_rows, "key")
-        .where(F.col("group") != F.col("other_group"))
-        .where(_sizes_allow("n_shingles", "other_n_shingles"))
-        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
-        .distinct()
-        .join(star, ["a", "b"], "left_anti")
-    )
-    more = confirm_links(written(missing, "pairs"), docs)
-    joined = links.unionByName(more).unionByName(members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    found = connected_components(joined)
+    labelled = buckets.join(groups, buckets["id"] == groups["node"], "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    split = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    unsettled = written(labelled.join(split, "key", "left_semi").select("id", "group").distinct(), "unsettled")
+    more = confirm_links(written(pairs_between_groups(sets, unsettled), "pairs"), sets)
+    copies = members.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    found = connected_components(links.unionByName(more).unionByName(copies))
     return members.join(found, members["doc_id"] == found["node"], "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-
-
-def _sizes_allow(one: str, other: str) -> Column:
-    """Sets can only be similar enough if the smaller has that share of the larger one's size."""
-    return 100 * F.least(one, other) >= MIN_PERCENT * F.greatest(one, other)
