@@ -134,15 +134,18 @@ def pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     rare = written(
         held.select("shingle", "id", "group", "size", (F.col("size") - alone).alias("common"), (place + alone).alias("place"), "g", "h")
         .where((F.col("place") <= rarest) & (F.col("g") != F.col("h")))
-        .drop("place", "g", "h"),
+        .drop("g", "h"),
         "rare-shingles",
     )
-    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "common")))
-    most = F.least("common", "other_common")  # two sets share no more than either shares with any other
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "common", "place")))
+    # The number of shingles that these two have to share. Neither can share more than it has in
+    # common with any other, and one of the shared ones is among the rarest of both.
+    needed = F.ceil(MIN_PERCENT * (F.col("size") + F.col("other_size")) / (100 + MIN_PERCENT))
     return (
         rare.join(other, "shingle")
         .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group")))
-        .where(100 * most >= MIN_PERCENT * (F.col("size") + F.col("other_size") - most))
+        .where(F.least("common", "other_common") >= needed)
+        .where((F.col("place") <= F.col("size") - needed + 1) & (F.col("other_place") <= F.col("other_size") - needed + 1))
         .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
         .distinct()
     )
