@@ -15,6 +15,7 @@ from adresko.llm.contamination import find_leaks
 from adresko.llm.domain_score import score_documents, train_models
 from adresko.llm.near_duplicates import link_near_duplicates
 from adresko.llm.quality_rules import judge_texts
+from adresko.llm.repeated_text import remove_repeats, repeat_summary
 from adresko.llm.secret_scan import scan_secrets, secret_summary
 from adresko.llm.source_mix import mix_sources
 from adresko.llm.token_files import read_token_shards, token_summary, write_token_shards
@@ -86,3 +87,8 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages that repeat earlier ones."""
+    return repeat_summary(remove_repeats(_table(spark, data_dir, "documents")))
