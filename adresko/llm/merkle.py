@@ -33,12 +33,12 @@ def record_digests(records: DataFrame, offset: str) -> DataFrame:
 def merkle_tree(records: DataFrame, offset: str) -> list[DataFrame]:
     """The stored levels of the tree as tables of (node, digest), from the offsets up to the root.
 
-    An empty table gives a single empty level. A null offset is a node beside the others on
-    every level, so the highest level then has two nodes.
+    An empty table gives a single empty level. Null offsets and negative ones are nodes
+    beside the others on every level, so the highest level then has up to three nodes.
     """
     levels = [written(record_digests(records, offset), "merkle")]
     low, high = levels[0].agg(F.min("node"), F.max("node")).first()
-    while low != high:
+    while low != high and (low, high) != (-1, 0):  # ranges below and above zero never meet
         # A range has at most FANOUT children, so its ordered list is short.
         children = F.sort_array(F.collect_list(F.concat_ws(":", F.format_string("%020d", "node"), "digest")))
         nodes = levels[-1].groupBy(F.floor(F.col("node") / FANOUT).alias("node")).agg(F.sha2(F.array_join(children, ","), 256).alias("digest"))

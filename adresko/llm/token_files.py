@@ -24,12 +24,12 @@ from adresko.llm import simple8b
 from adresko.llm.byte_text import blank, lower_ascii, slices, text_bytes
 
 END_ID = 1
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 SEGMENT_SCHEMA = (
     "shard int, segment int, shard_start long, n_ids long, doc_ids array<long>, lengths array<long>, "
     "words binary, blocks binary"
 )
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 400_000
 
 
 class PieceEncoder:
