@@ -7,6 +7,9 @@ row per task before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,9 +57,12 @@ def exact_duplicates(staged: DataFrame, include_rep: bool = False) -> DataFrame:
     Groups are counted first; ids are only collected for groups held by several rows.
     """
     key = DUPLICATE_KEY + (["rep"] if include_rep else [])
-    grouped = staged.groupBy(*key).agg(
-        _count().alias("row_count"), F.array_sort(F.collect_list("id")).alias("ids")
-    ).where(F.col("row_count") > 1)
+    repeated = staged.groupBy(*key).agg(_count().alias("row_count")).where(F.col("row_count") > 1)
+    repeated = repeated.select("row_count", *(F.col(c).alias(f"_{c}") for c in key))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    grouped = staged.select("id", *key).join(repeated, same).groupBy(*key, "row_count").agg(
+        F.array_sort(F.collect_list("id")).alias("ids")
+    )
     rep = F.col("rep") if include_rep else F.lit(None).cast("string").alias("rep")
     return grouped.select(*DUPLICATE_KEY, rep, "row_count", "ids")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresko.functions.geo import gps_reason
-from adresko.functions.text import clean_text, department_code, fold_text, street_type
+from adresko.functions.text import department_code, fold_text, street_type, trim_ws
 from adresko.operators.model import (
     Registry,
     build_addresses,
@@ -251,15 +251,16 @@ def _rename_requests(reg: Registry, renames: DataFrame) -> DataFrame:
     """Requests with the trimmed name, the address's current street and checks applied."""
     flat = denormalize(reg).select("id", F.col("nom_voie").alias("old_nom_voie"), "id_voie", "code_insee")
     r = renames.select(
-        "request_id", "id", clean_text("new_nom_voie").alias("new_nom_voie"), "requested_at"
+        "request_id", "id", trim_ws("new_nom_voie").alias("new_nom_voie"), "requested_at"
     )
     j = r.join(flat.withColumn("_known", F.lit(True)), "id", "left")
-    valid = j.where(F.col("_known").isNotNull() & F.col("new_nom_voie").isNotNull())
+    has_name = F.coalesce(F.col("new_nom_voie") != "", F.lit(False))
+    valid = j.where(F.col("_known").isNotNull() & has_name)
     latest = valid.groupBy("id").agg(F.max(F.struct("requested_at", "request_id")).alias("_w"))
     return j.join(latest, "id", "left").withColumn(
         "check",
         F.when(F.col("id").isNull() | F.col("_known").isNull(), F.lit("unknown_id"))
-        .when(F.col("new_nom_voie").isNull(), F.lit("empty_name"))
+        .when(~has_name, F.lit("empty_name"))
         .when(F.col("request_id") != F.col("_w.request_id"), F.lit("superseded")),
     ).drop("_w")
 

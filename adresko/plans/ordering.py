@@ -5,6 +5,10 @@ single task; when one group holds a third of the rows, that task holds a third o
 data. Here the rows are range-partitioned on (g, o) instead, so a large group spans
 many partitions. Each partition numbers its own rows, a small table of per-partition
 counts gives every (group, partition) its starting offset, and a join adds it back.
+
+Range bounds come from a sample, so two runs of the same range partitioning can differ.
+The partitioned rows are therefore stored once with their partition's number, and both
+the rows and the offsets are read from that copy.
 """
 
 from __future__ import annotations
@@ -12,11 +16,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adresko.session import written
+
 _PID = "__pid"
 _LOCAL = "__local"
 _OFFSET = "__offset"
 
 
+def _ranged(df: DataFrame, groups: list[Column], order: list[Column]) -> DataFrame:
+    """The rows of ``df`` with the number of the range partition that holds them."""
+    return written(df.repartitionByRange(*groups, *order).withColumn(_PID, F.spark_partition_id()), "ranges")
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: list[str],
@@ -25,7 +36,7 @@ def rank_within_groups(
 ) -> DataFrame:
     """``df`` with ``name``: 1..n within each group in ``order``; equal keys get consecutive ranks."""
     groups = [F.col(c) for c in group_cols]
-    sorted_rows = df.repartitionByRange(*groups, *order).withColumn(_PID, F.spark_partition_id())
+    sorted_rows = _ranged(df, groups, order)
     local_window = Window.partitionBy(_PID, *group_cols).orderBy(*order)
     numbered = sorted_rows.withColumn(_LOCAL, F.row_number().over(local_window))
     counts = numbered.groupBy(_PID, *group_cols).agg(F.max(_LOCAL).alias("__n"))
@@ -58,9 +69,7 @@ def running_max_before(
     NULL for a group's first row. Computed like the ranks: a running maximum inside
     each range partition, combined with the maxima of the group's earlier partitions.
     """
-    sorted_rows = df.repartitionByRange(*[F.col(c) for c in group_cols], *order).withColumn(
-        _PID, F.spark_partition_id()
-    )
+    sorted_rows = _ranged(df, [F.col(c) for c in group_cols], order)
     local_window = (
         Window.partitionBy(_PID, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )

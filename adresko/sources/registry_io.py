@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +84,10 @@ def write_registry(
         else:
             table.sortWithinPartitions(*_SORT[name]).write.mode("errorifexists").parquet(f"{path}/{name}")
     for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        if partitioned and PARTITION_COLUMN in df.columns:
+            write_table(df, f"{path}/{name}")
+        else:
+            df.write.mode("errorifexists").parquet(f"{path}/{name}")
     marker = spark.range(1).select(
         F.lit(path).alias("path"), F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("published_at")
     )
@@ -91,12 +95,19 @@ def write_registry(
     return path
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because nothing is stored at its path, not for any other fault."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def is_published(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.json(f"{path}/_published").limit(1).collect()
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if is_missing(error):
+            return False
+        raise
 
 
 def read_registry(spark: SparkSession, path: str) -> Registry:

@@ -11,6 +11,7 @@ from the raw text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adresko.operators.model import DEFAULT_BUILD_TIME, Registry, normalize
 from adresko.operators.staging import stage_addresses
@@ -18,11 +19,14 @@ from adresko.session import scratch_path
 from adresko.sources.registry_io import read_registry, write_registry
 from adresko.sources.tables import read_table
 
-_PATHS: dict[tuple[str, str, str], str] = {}
+_PATHS: dict[tuple, str] = {}
 
 
-def _key(spark: SparkSession, data_dir: str, what: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
+    """Names a derived table by its input's files with their sizes and times, so that changed input is read anew."""
+    source = f"{data_dir.rstrip('/')}/address_rows.parquet"
+    files = spark.read.format("binaryFile").load(source).select("path", "length", F.unix_micros("modificationTime"))
+    return (spark.sparkContext.applicationId, what, *sorted(map(tuple, files.collect())))
 
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,9 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     key = _key(spark, data_dir, "staged")
     if key not in _PATHS:
         path = scratch_path(spark, "staged")
-        stage_addresses(read_table(spark, data_dir, "address_rows")).write.mode("errorifexists").parquet(path)
+        # The input's files may be few and large; staging is work for all cores.
+        rows = read_table(spark, data_dir, "address_rows").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        stage_addresses(rows).write.mode("errorifexists").parquet(path)
         _PATHS[key] = path
     return spark.read.parquet(_PATHS[key])
 

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adresko.operators.model import Registry
-from adresko.sources.registry_io import read_registry, write_registry
+from adresko.sources.registry_io import is_missing, read_registry, write_registry
 
 COMMIT_SCHEMA = "version long, path string"
 
@@ -27,8 +28,10 @@ COMMIT_SCHEMA = "version long, path string"
 def _commits(spark: SparkSession, base: str) -> DataFrame | None:
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{base}/commits")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
 
 
 def committed_path(spark: SparkSession, base: str, version: int) -> str | None:

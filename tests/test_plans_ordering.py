@@ -66,3 +66,25 @@ def test_parcel_groups_match_union_find(spark):
     got = {r["id"]: (r["group_id"], r["group_size"], r["parcels"]) for r in parcel_groups(df).collect()}
     assert got == want
     assert got["a92"][0] == "a90"
+
+
+def test_positions_over_many_partitions_with_other_columns(spark):
+    settings = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = spark.range(60_000).select(F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("other"))
+        got = rank_within_groups(df, [], [F.col("v").asc()], "position").orderBy("position").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.position for r in got] == list(range(1, 60_001))
+    assert all(a.v <= b.v for a, b in zip(got, got[1:]))
+
+
+def test_a_long_chain_of_parcels_is_one_group(spark):
+    rows = [(f"a{i + k:04d}", f"p{i}") for i in range(1000) for k in (0, 1)]
+    got = parcel_groups(spark.createDataFrame(rows, "id string, id_parcelle string")).collect()
+    assert {(r.group_id, r.group_size, r.parcels) for r in got} == {("a0000", 1001, 1000)}
+    assert len(got) == 1001
