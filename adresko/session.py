@@ -17,6 +17,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "adresko", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
@@ -64,8 +66,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored once in the shared checkpoint folder and read back.
 
     Later steps scan the stored rows instead of recomputing them, and a lost executor
-    cannot take them along.
+    cannot take them along. The shuffle files of the write are no longer needed after it,
+    so Spark is told to delete them at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
