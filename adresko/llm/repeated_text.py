@@ -2,15 +2,19 @@
 
 Every string of ``LENGTH`` bytes has an anchor: the place in it whose next ``ANCHOR`` bytes
 have the smallest hash. Neighbouring strings mostly share their anchor, and together they
-form a run. Equal strings have equal anchors, so a sparse suffix array, with one entry for
-each run under its anchor's suffix, finds them wherever they occur.
-
-Documents come in batches, ascending by id. The suffix array of a batch holds its distinct
-runs in order; it is merge-scanned against every existing level, and what it finds there or
-in an earlier document of the batch repeats. New runs become a level, and two levels of the
-same rank merge into one of the next, so there are few levels and an entry is rewritten
-only as often as the index doubles. Runs that share an anchor without being equal can still
-share some strings, as at the two ends of a copied passage: these are compared one by one.
+form a run. Equal strings have equal anchors, so a sparse suffix array, which holds only the
+suffixes that start at anchors, finds them wherever they occur.
+
+Documents come in batches, ascending by id. The suffix array of a batch is merge-scanned
+against every existing level; an anchor found there or in two documents of the batch is
+shared. New anchors become a level, and two levels of the same rank merge into one of the
+next, so there are few levels and an entry is rewritten only as often as the index doubles.
+
+Only the runs around shared anchors, a small part of the text, are then matched at full
+length. A run that equals one of an earlier document repeats as a whole. Unlike runs can
+still share some strings, as at the two ends of a copied passage. Such strings agree on
+``CONTEXT`` bytes before or after the anchor too, and where runs do, their strings are
+compared one by one.
 """
 
 from __future__ import annotations
@@ -28,14 +32,18 @@ from adresko.session import written
 
 LENGTH = 50
 ANCHOR = 20
+#: A string reaches so far beyond its anchor on one side at least.
+CONTEXT = (LENGTH - ANCHOR) // 2
 BATCHES = 4
+#: Text per vectorised step; its arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 
-_RUN = "key long, run long, doc_id long, start long, length long"
+_RUN = "key long, run long, before int, after int, doc_id long, start long, length long"
+_STRING = "key long, string long, doc_id long, start long"
 
 
-def text_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """(row, key, run hash, start, length) of all runs; ``start`` counts bytes within the text."""
-    data, offsets = text_bytes(texts)
+def _anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, anchor, anchor hash, start, end) of all runs, as positions in ``data``."""
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none, none
@@ -47,20 +55,32 @@ def text_runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
         step = min(span, LENGTH - ANCHOR + 1 - span)
         best, span = np.minimum(best[:-step], best[step:]), span + step
     anchor = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    row = np.searchsorted(offsets, np.arange(len(anchor)), "right") - 1
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
     whole = np.arange(len(anchor)) + LENGTH <= offsets[row + 1]
-    first = whole & np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]
-    last = whole & np.r_[(anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | ~whole[1:], True]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + LENGTH
-    return row[starts], grams[anchor[starts]].view(np.int64), hash_spans(data, starts, ends).view(np.int64), starts - offsets[row[starts]], ends - starts
+    change = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+    starts = np.flatnonzero(whole & np.r_[True, change])
+    ends = np.flatnonzero(whole & np.r_[change | ~whole[1:], True]) + LENGTH
+    return row[starts], anchor[starts], grams[anchor[starts]].view(np.int64), starts, ends
 
 
-def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch, "text", 1 << 20):
-            row, *columns = text_runs(rows.column("text"))
-            key, run, start, length = map(pa.array, columns)
-            yield pa.RecordBatch.from_arrays([key, run, rows.column("doc_id").take(pa.array(row)), start, length], ["key", "run", "doc_id", "start", "length"])
+        for rows in slices(batch, "text", SLICE_BYTES):
+            row, _, key, _, _ = _anchored(*text_bytes(rows.column("text")))
+            yield pa.RecordBatch.from_arrays([pa.array(key), rows.column("doc_id").take(pa.array(row))], ["key", "doc_id"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch, "text", SLICE_BYTES):
+            data, offsets = text_bytes(rows.column("text"))
+            row, anchor, key, start, end = _anchored(data, offsets)
+            run = hash_spans(data, start, end).view(np.int64)
+            before = hash_spans(data, np.maximum(anchor - CONTEXT, 0), anchor + ANCHOR).astype(np.uint32).view(np.int32)
+            after = hash_spans(data, anchor, np.minimum(anchor + ANCHOR + CONTEXT, len(data))).astype(np.uint32).view(np.int32)
+            doc_id = rows.column("doc_id").take(pa.array(row))
+            columns = [pa.array(key), pa.array(run), pa.array(before), pa.array(after), doc_id, pa.array(start - offsets[row]), pa.array(end - start)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "run", "before", "after", "doc_id", "start", "length"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,41 +101,56 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """(doc_id, start, end) of byte ranges that repeat a document with a smaller id; they may overlap."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+def in_batches(docs: DataFrame, batches: int) -> list[DataFrame]:
+    """The documents in about equal parts, ascending by id."""
     shares = [k / batches for k in range(1, batches)]
     cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []
-    bounds = [None, *cuts, None]
+    if not cuts:
+        return [docs]
+    inner = [docs.where(F.col("doc_id").between(low + 1, high)) for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [docs.where(F.col("doc_id") <= cuts[0]), *inner, docs.where(F.col("doc_id") > cuts[-1])]
+
+
+def shared_anchors(parts: list[DataFrame]) -> DataFrame:
+    """The keys of anchors that occur in more than one document; a key can come repeatedly."""
     levels: list[tuple[int, DataFrame]] = []
-    repeats: list[DataFrame] = []
-    for above, upto in zip(bounds[:-1], bounds[1:], strict=True):
-        batch = docs if above is None else docs.where(F.col("doc_id") > above)
-        batch = batch if upto is None else batch.where(F.col("doc_id") <= upto)
+    shared: list[DataFrame] = []
+    for part in parts:
         while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
             (rank, newer), (_, older) = levels.pop(), levels.pop()
-            merged = older.unionByName(newer).repartition("run").sortWithinPartitions("run")
+            merged = older.unionByName(newer).repartition("key").sortWithinPartitions("key")
             levels.append((rank + 1, written(merged, "level")))
-        runs = written(batch.mapInArrow(_sample, _RUN), "runs")
-        array = runs.groupBy("run").agg(F.min(F.struct("doc_id", "start", "length", "key")).alias("first"), F.max("doc_id").alias("last"), F.lit(False).alias("known"))
-        for _, level in levels:
-            seen = level.select("run", F.lit(True).alias("seen"))
-            array = array.join(seen, "run", "left").select("run", "first", "last", (F.col("known") | F.col("seen").isNotNull()).alias("known"))
-        array = written(array, "suffix-array")
-        # Only runs that occur elsewhere have to be looked up for each document.
-        copied = array.where("known OR last > first.doc_id").select("run", "known", "first")
-        found = runs.join(copied, "run").where("known OR doc_id > first.doc_id")
-        repeats.append(written(found.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")), "repeats"))
-        levels.append((0, array.where("NOT known").select("run", "first")))
-
-    index = reduce(DataFrame.unionByName, (level for _, level in levels)).select("first.key", "first")
-    shared = index.groupBy("key").agg(F.count(F.lit(1)).alias("runs"), F.min("first.doc_id").alias("low"), F.max("first.doc_id").alias("high"))
-    unlike = index.join(shared.where("runs > 1 AND low < high").select("key"), "key")
-    by_doc = unlike.groupBy("first.doc_id").agg(F.collect_list(F.struct("key", "first.start", "first.length")).alias("runs"))
-    strings = written(docs.join(by_doc, "doc_id").select("doc_id", "text", "runs").mapInArrow(_strings, "key long, string long, doc_id long, start long"), "strings")
+        entries = part.mapInArrow(_anchors, "key long, doc_id long")
+        # Entries of older levels have no document here.
+        scanned = reduce(DataFrame.unionByName, (level.withColumn("doc_id", F.lit(None).cast("long")) for _, level in levels), entries)
+        found = scanned.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bool_or(F.col("doc_id").isNull()).alias("known"))
+        array = written(found.where("low IS NOT NULL").select("key", "known", (F.col("known") | (F.col("low") < F.col("high"))).alias("shared")), "suffix-array")
+        shared.append(array.where("shared").select("key"))
+        levels.append((0, array.where("NOT known").select("key")))
+    return reduce(DataFrame.unionByName, shared)
+
+
+def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """(doc_id, start, end) of byte ranges that repeat a document with a smaller id; they may overlap."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    parts = in_batches(docs, batches)
+    shared = written(shared_anchors(parts).distinct(), "shared-anchors").hint("shuffle_hash")
+    runs = reduce(DataFrame.unionByName, [written(part.mapInArrow(_runs, _RUN).join(shared, "key", "left_semi"), "runs") for part in parts])
+
+    same = ["key", "run", "before", "after"]
+    first = written(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *(F.min(c).alias(c) for c in same if c != "run")), "first-runs")
+    copied = first.where("low < high").select("run", "low")
+    whole = runs.join(copied, "run").where("doc_id > low").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+
+    beside = F.explode(F.array(*(F.struct(F.lit(c).alias("side"), F.col(c).alias("context")) for c in ("before", "after"))))
+    sides = first.select("run", "low", "key", beside.alias("beside"))
+    alike = sides.groupBy("key", "beside").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest")
+    unlike = sides.join(alike, ["key", "beside"], "left_semi").select("run", "low").distinct()
+    by_doc = runs.join(unlike, "run").where("doc_id = low").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "length")).alias("runs"))
+    strings = written(docs.join(by_doc, "doc_id").select("doc_id", "text", "runs").mapInArrow(_strings, _STRING), "strings")
     earliest = strings.groupBy("key", "string").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     partly = strings.join(earliest, ["key", "string"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return reduce(DataFrame.unionByName, [*repeats, partly])
+    return written(whole.unionByName(partly), "repeats")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
