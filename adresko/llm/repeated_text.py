@@ -38,8 +38,8 @@ BATCHES = 4
 #: Text per vectorised step; its arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
-_RUN = "key long, run long, before int, after int, doc_id long, start long, length long"
-_STRING = "key long, string long, doc_id long, start long"
+_RUN = "key long, run long, before int, after int, doc_id long, start long, length long, anchor long"
+_STRING = "key int, string long, doc_id long, start long"
 
 
 def _anchored(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,26 +79,22 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = hash_spans(data, np.maximum(anchor - CONTEXT, 0), anchor + ANCHOR).astype(np.uint32).view(np.int32)
             after = hash_spans(data, anchor, np.minimum(anchor + ANCHOR + CONTEXT, len(data))).astype(np.uint32).view(np.int32)
             doc_id = rows.column("doc_id").take(pa.array(row))
-            columns = [pa.array(key), pa.array(run), pa.array(before), pa.array(after), doc_id, pa.array(start - offsets[row]), pa.array(end - start)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "run", "before", "after", "doc_id", "start", "length"])
+            columns = [pa.array(key), pa.array(run), pa.array(before), pa.array(after), doc_id, pa.array(start - offsets[row]), pa.array(end - start), pa.array(anchor - offsets[row])]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "run", "before", "after", "doc_id", "start", "length", "anchor"])
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All strings of the runs listed for each document, as hashes."""
+    """The strings that start in the ranges listed for each document, as hashes."""
     for batch in batches:
         for k in range(batch.num_rows):
             data, _ = text_bytes(batch.column("text").slice(k, 1))
-            runs = batch.column("runs")[k].values
-            key, start, length = (runs.field(c).to_numpy() for c in ("key", "start", "length"))
-            count = length - LENGTH + 1
+            ranges = batch.column("ranges")[k].values
+            start, end, key = (ranges.field(c).to_numpy() for c in ("start", "end", "key"))
+            count = end - start
             begin = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            order = np.argsort(begin, kind="stable")
-            hashes = np.empty(len(begin), np.uint64)
-            hashes[order] = hash_spans(data, begin[order], begin[order] + LENGTH)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(key, count)), pa.array(hashes.view(np.int64)), pa.array(np.full(len(begin), batch.column("doc_id")[k].as_py())), pa.array(begin)],
-                ["key", "string", "doc_id", "start"],
-            )
+            string = hash_spans(data, begin, begin + LENGTH).view(np.int64)
+            doc_id = np.full(len(begin), batch.column("doc_id")[k].as_py())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (np.repeat(key, count), string, doc_id, begin))], ["key", "string", "doc_id", "start"])
 
 
 def in_batches(docs: DataFrame, batches: int) -> list[DataFrame]:
@@ -145,9 +141,16 @@ def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     beside = F.explode(F.array(*(F.struct(F.lit(c).alias("side"), F.col(c).alias("context")) for c in ("before", "after"))))
     sides = first.select("run", "low", "key", beside.alias("beside"))
     alike = sides.groupBy("key", "beside").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest")
-    unlike = sides.join(alike, ["key", "beside"], "left_semi").select("run", "low").distinct()
-    by_doc = runs.join(unlike, "run").where("doc_id = low").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "length")).alias("runs"))
-    strings = written(docs.join(by_doc, "doc_id").select("doc_id", "text", "runs").mapInArrow(_strings, _STRING), "strings")
+    sides = sides.join(alike, ["key", "beside"], "left_semi")
+    unlike = sides.groupBy("run", "low").agg(*(F.bool_or(F.col("beside.side") == c).alias(f"{c}_alike") for c in ("before", "after")))
+    # Strings that start up to here hold the context before the anchor, those from here on the one after it.
+    middle = F.col("anchor") - CONTEXT
+    start = F.when(F.col("before_alike"), F.col("start")).otherwise(F.greatest("start", middle))
+    end = F.col("start") + F.col("length") - LENGTH + 1
+    end = F.when(F.col("after_alike"), end).otherwise(F.least(end, middle + 1))
+    ranges = runs.join(unlike, "run").where("doc_id = low").select("doc_id", start.alias("start"), end.alias("end"), F.shiftright("key", 32).cast("int").alias("key")).where("start < end")
+    by_doc = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("ranges"))
+    strings = written(docs.join(by_doc, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_strings, _STRING), "strings")
     earliest = strings.groupBy("key", "string").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     partly = strings.join(earliest, ["key", "string"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
     return written(whole.unionByName(partly), "repeats")
