@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,6 +64,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or checkpoint_root(spark)
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored once in the shared checkpoint folder and read back.
 
@@ -69,12 +82,25 @@ def written(df: DataFrame, name: str) -> DataFrame:
     cannot take them along. The shuffle files of the write are no longer needed after it,
     so Spark is told to delete them at once.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    return _store(df, scratch_path(df.sparkSession, name))
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A form of ``written`` for steps that nothing reads after the ``with`` block.
+
+    Their folders, which this block made itself, are deleted at its end. A result that
+    goes on has to be stored by ``written`` before that.
+    """
+    paths: list[str] = []
+
+    def step(df: DataFrame, name: str) -> DataFrame:
+        paths.append(scratch_path(spark, name))
+        return _store(df, paths[-1])
+
     try:
-        df.write.parquet(path)
+        yield step
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
