@@ -19,7 +19,7 @@ compared one by one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adresko.llm.byte_text import hash_spans, slices, text_bytes
-from adresko.session import written
+from adresko.session import passing_steps, written
 
 LENGTH = 50
 ANCHOR = 20
@@ -107,20 +107,23 @@ def in_batches(docs: DataFrame, batches: int) -> list[DataFrame]:
     return [docs.where(F.col("doc_id") <= cuts[0]), *inner, docs.where(F.col("doc_id") > cuts[-1])]
 
 
-def shared_anchors(parts: list[DataFrame]) -> DataFrame:
-    """The keys of anchors that occur in more than one document; a key can come repeatedly."""
+def shared_anchors(parts: list[DataFrame], step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The keys of anchors that occur in more than one document; a key can come repeatedly.
+
+    ``step`` stores the levels, which the result still reads.
+    """
     levels: list[tuple[int, DataFrame]] = []
     shared: list[DataFrame] = []
     for part in parts:
         while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
             (rank, newer), (_, older) = levels.pop(), levels.pop()
             merged = older.unionByName(newer).repartition("key").sortWithinPartitions("key")
-            levels.append((rank + 1, written(merged, "level")))
+            levels.append((rank + 1, step(merged, "level")))
         entries = part.mapInArrow(_anchors, "key long, doc_id long")
         # Entries of older levels have no document here.
         scanned = reduce(DataFrame.unionByName, (level.withColumn("doc_id", F.lit(None).cast("long")) for _, level in levels), entries)
         found = scanned.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bool_or(F.col("doc_id").isNull()).alias("known"))
-        array = written(found.where("low IS NOT NULL").select("key", "known", (F.col("known") | (F.col("low") < F.col("high"))).alias("shared")), "suffix-array")
+        array = step(found.where("low IS NOT NULL").select("key", "known", (F.col("known") | (F.col("low") < F.col("high"))).alias("shared")), "suffix-array")
         shared.append(array.where("shared").select("key"))
         levels.append((0, array.where("NOT known").select("key")))
     return reduce(DataFrame.unionByName, shared)
@@ -130,11 +133,18 @@ def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """(doc_id, start, end) of byte ranges that repeat a document with a smaller id; they may overlap."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     parts = in_batches(docs, batches)
-    shared = written(shared_anchors(parts).distinct(), "shared-anchors").hint("shuffle_hash")
-    runs = reduce(DataFrame.unionByName, [written(part.mapInArrow(_runs, _RUN).join(shared, "key", "left_semi"), "runs") for part in parts])
+    with passing_steps(docs.sparkSession) as step:
+        with passing_steps(docs.sparkSession) as level_step:
+            shared = step(shared_anchors(parts, level_step).distinct(), "shared-anchors").hint("shuffle_hash")
+        return written(_repeats(docs, parts, shared, step), "repeats")
+
+
+def _repeats(docs: DataFrame, parts: list[DataFrame], shared: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The repeated ranges around the shared anchors, from steps stored with ``step``."""
+    runs = reduce(DataFrame.unionByName, [step(part.mapInArrow(_runs, _RUN).join(shared, "key", "left_semi"), "runs") for part in parts])
 
     same = ["key", "run", "before", "after"]
-    first = written(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *(F.min(c).alias(c) for c in same if c != "run")), "first-runs")
+    first = step(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *(F.min(c).alias(c) for c in same if c != "run")), "first-runs")
     copied = first.where("low < high").select("run", "low")
     whole = runs.join(copied, "run").where("doc_id > low").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
 
@@ -149,11 +159,12 @@ def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     end = F.col("start") + F.col("length") - LENGTH + 1
     end = F.when(F.col("after_alike"), end).otherwise(F.least(end, middle + 1))
     ranges = runs.join(unlike, "run").where("doc_id = low").select("doc_id", start.alias("start"), end.alias("end"), F.shiftright("key", 32).cast("int").alias("key")).where("start < end")
-    by_doc = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("ranges"))
-    strings = written(docs.join(by_doc, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_strings, _STRING), "strings")
+    # Stored here so that the shuffles before it are gone when the texts are shuffled.
+    by_doc = step(ranges, "ranges").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("ranges"))
+    strings = step(docs.join(by_doc, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_strings, _STRING), "strings")
     earliest = strings.groupBy("key", "string").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     partly = strings.join(earliest, ["key", "string"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return written(whole.unionByName(partly), "repeats")
+    return whole.unionByName(partly)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
