@@ -133,38 +133,48 @@ def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """(doc_id, start, end) of byte ranges that repeat a document with a smaller id; they may overlap."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     parts = in_batches(docs, batches)
-    with passing_steps(docs.sparkSession) as step:
-        with passing_steps(docs.sparkSession) as level_step:
-            shared = step(shared_anchors(parts, level_step).distinct(), "shared-anchors").hint("shuffle_hash")
-        return written(_repeats(docs, parts, shared, step), "repeats")
-
-
-def _repeats(docs: DataFrame, parts: list[DataFrame], shared: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The repeated ranges around the shared anchors, from steps stored with ``step``."""
-    runs = reduce(DataFrame.unionByName, [step(part.mapInArrow(_runs, _RUN).join(shared, "key", "left_semi"), "runs") for part in parts])
-
-    same = ["key", "run", "before", "after"]
-    first = step(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *(F.min(c).alias(c) for c in same if c != "run")), "first-runs")
-    copied = first.where("low < high").select("run", "low")
-    whole = runs.join(copied, "run").where("doc_id > low").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
-
+    spark = docs.sparkSession
+    with passing_steps(spark) as step:
+        with passing_steps(spark) as run_step:
+            with passing_steps(spark) as level_step:
+                shared = run_step(shared_anchors(parts, level_step).distinct(), "shared-anchors").hint("shuffle_hash")
+            runs = reduce(DataFrame.unionByName, [run_step(part.mapInArrow(_runs, _RUN).join(shared, "key", "left_semi"), "runs") for part in parts])
+            lowest = (F.min(c).alias(c) for c in ("key", "before", "after"))
+            first = run_step(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *lowest), "first-runs")
+            whole = step(_whole_runs(runs, first), "whole-runs")
+            ranges = step(_ranges_to_compare(runs, first), "ranges")
+        return written(whole.unionByName(_shared_strings(docs, ranges, step)), "repeats")
+
+
+def _whole_runs(runs: DataFrame, first: DataFrame) -> DataFrame:
+    """Runs that equal one of an earlier document."""
+    copied = first.where("low < high").select("run", "low").hint("shuffle_hash")
+    return runs.join(copied, "run").where("doc_id > low").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
+
+
+def _ranges_to_compare(runs: DataFrame, first: DataFrame) -> DataFrame:
+    """Where strings start that unlike runs can share, in the first document of each run."""
     beside = F.explode(F.array(*(F.struct(F.lit(c).alias("side"), F.col(c).alias("context")) for c in ("before", "after"))))
     sides = first.select("run", "low", "key", beside.alias("beside"))
     alike = sides.groupBy("key", "beside").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest")
-    sides = sides.join(alike, ["key", "beside"], "left_semi")
+    sides = sides.join(alike.hint("shuffle_hash"), ["key", "beside"], "left_semi")
     unlike = sides.groupBy("run", "low").agg(*(F.bool_or(F.col("beside.side") == c).alias(f"{c}_alike") for c in ("before", "after")))
     # Strings that start up to here hold the context before the anchor, those from here on the one after it.
     middle = F.col("anchor") - CONTEXT
     start = F.when(F.col("before_alike"), F.col("start")).otherwise(F.greatest("start", middle))
     end = F.col("start") + F.col("length") - LENGTH + 1
     end = F.when(F.col("after_alike"), end).otherwise(F.least(end, middle + 1))
-    ranges = runs.join(unlike, "run").where("doc_id = low").select("doc_id", start.alias("start"), end.alias("end"), F.shiftright("key", 32).cast("int").alias("key")).where("start < end")
-    # Stored here so that the shuffles before it are gone when the texts are shuffled.
-    by_doc = step(ranges, "ranges").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("ranges"))
+    found = runs.join(unlike.hint("shuffle_hash"), "run").where("doc_id = low")
+    return found.select("doc_id", start.alias("start"), end.alias("end"), F.shiftright("key", 32).cast("int").alias("key")).where("start < end")
+
+
+def _shared_strings(docs: DataFrame, ranges: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Strings that start in the ranges and also in one of an earlier document."""
+    by_doc = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("ranges"))
     strings = step(docs.join(by_doc, "doc_id").select("doc_id", "text", "ranges").mapInArrow(_strings, _STRING), "strings")
     earliest = strings.groupBy("key", "string").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    partly = strings.join(earliest, ["key", "string"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
-    return whole.unionByName(partly)
+    earliest = step(earliest.drop("high"), "earliest-strings").hint("shuffle_hash")
+    return strings.join(earliest, ["key", "string"]).where("doc_id > low").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
