@@ -142,7 +142,7 @@ def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
             lowest = (F.min(c).alias(c) for c in ("key", "before", "after"))
             first = run_step(runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), *lowest), "first-runs")
             whole = step(_whole_runs(runs, first), "whole-runs")
-            ranges = step(_ranges_to_compare(runs, first), "ranges")
+            ranges = step(_ranges_to_compare(runs, first, run_step), "ranges")
         return written(whole.unionByName(_shared_strings(docs, ranges, step)), "repeats")
 
 
@@ -152,13 +152,17 @@ def _whole_runs(runs: DataFrame, first: DataFrame) -> DataFrame:
     return runs.join(copied, "run").where("doc_id > low").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
 
 
-def _ranges_to_compare(runs: DataFrame, first: DataFrame) -> DataFrame:
+def _ranges_to_compare(runs: DataFrame, first: DataFrame, step: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Where strings start that unlike runs can share, in the first document of each run."""
-    beside = F.explode(F.array(*(F.struct(F.lit(c).alias("side"), F.col(c).alias("context")) for c in ("before", "after"))))
-    sides = first.select("run", "low", "key", beside.alias("beside"))
+    # One number for a context and its side: even before the anchor, odd after it.
+    before, after = (F.shiftleft(F.col(c).cast("long"), 1) for c in ("before", "after"))
+    sides = first.select("run", "low", "key", F.explode(F.array(before, after + 1)).alias("beside"))
     alike = sides.groupBy("key", "beside").agg(F.min("low").alias("lowest"), F.max("low").alias("highest")).where("lowest < highest")
-    sides = sides.join(alike.hint("shuffle_hash"), ["key", "beside"], "left_semi")
-    unlike = sides.groupBy("run", "low").agg(*(F.bool_or(F.col("beside.side") == c).alias(f"{c}_alike") for c in ("before", "after")))
+    alike = step(alike.select("key", "beside"), "alike-contexts").hint("shuffle_hash")
+    unlike = sides.join(alike, ["key", "beside"], "left_semi").groupBy("run", "low").agg(
+        F.bool_or(F.col("beside") % 2 == 0).alias("before_alike"),
+        F.bool_or(F.col("beside") % 2 != 0).alias("after_alike"),
+    )
     # Strings that start up to here hold the context before the anchor, those from here on the one after it.
     middle = F.col("anchor") - CONTEXT
     start = F.when(F.col("before_alike"), F.col("start")).otherwise(F.greatest("start", middle))
