@@ -24,10 +24,12 @@ def _count():
 
 
 def count_by_commune_and_type(flat: DataFrame) -> DataFrame:
-    """Addresses per (commune code, street type); NULL type is its own group."""
-    return flat.groupBy("code_insee", "type_voie").agg(
-        F.max("nom_commune").alias("nom_commune"), _count().alias("address_count")
-    ).select("code_insee", "nom_commune", "type_voie", "address_count")
+    """Addresses per (commune code, street type); NULL type is its own group.
+
+    The registry has one name per commune code, so the name can be part of the key. That
+    keeps the count a hash aggregation; a maximum of strings would sort every address.
+    """
+    return flat.groupBy("code_insee", "nom_commune", "type_voie").agg(_count().alias("address_count"))
 
 
 def count_subtotals(flat: DataFrame) -> DataFrame:
@@ -165,9 +167,7 @@ def commune_addresses(flat: DataFrame, code_insee: str) -> DataFrame:
 
 def top_communes(flat: DataFrame, n: int = 10) -> DataFrame:
     """The n communes with most addresses; ties go to the smaller code."""
-    counts = flat.groupBy("code_insee").agg(
-        F.max("nom_commune").alias("nom_commune"), _count().alias("address_count")
-    )
+    counts = flat.groupBy("code_insee", "nom_commune").agg(_count().alias("address_count"))
     top = counts.orderBy(F.col("address_count").desc(), F.col("code_insee").asc()).limit(n)
     w = Window.orderBy(F.col("address_count").desc(), F.col("code_insee").asc())
     return top.select(
