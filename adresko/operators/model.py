@@ -234,16 +234,6 @@ def denormalize(reg: Registry) -> DataFrame:
     return flat.select(*FLAT_COLUMNS)
 
 
-def registry_counts(reg: Registry, rejects: DataFrame) -> DataFrame:
-    """Row count of each table (and of the rejects) in one job."""
-    parts = [t.select(F.lit(name).alias("table_name")) for name, t in reg.tables().items()]
-    parts.append(rejects.select(F.lit("rejects").alias("table_name")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def _key_text(cols: list[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
