@@ -3,100 +3,135 @@
 A target model learns from texts of the wanted kind, a background model from the whole
 corpus. A document's score is its loss under the target model less its loss under the
 background model, in bits for each word: the lower, the more it resembles the target
-(Moore and Lewis, 2010). Both are interpolated bigram models over one hashed vocabulary
-of a fixed number of entries, so the models keep their size while their counts cover the
-whole corpus. The background counts are scaled down to the target's amount of text, which
-makes both models equally smooth.
+(Moore and Lewis, 2010). Both are interpolated bigram models.
+
+The models are a stored table of counts, keyed by the 64-bit hashes of words and word
+pairs, which grows with the corpus. The hash range is dealt into parts. Scoring takes
+documents in blocks: the distinct words and pairs of a block are looked up part by part,
+and their counts go back to the block. A word pair that every document has is thus one
+entry of each block, not a key that gathers all documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adresko.llm.byte_text import hash_spans, lower_ascii, slices, text_bytes, word_spans
+from adresko.llm.byte_text import hash_spans, lower_ascii, mix, slices, text_bytes, word_spans
+from adresko.session import passing_steps, written
 
-VOCABULARY = 1 << 18
-PAIRS = 1 << 20
+#: Parts of the hash range, for words and again for pairs. One task holds the entries of a part at a time.
+PARTS = 1 << 10
+#: Parts are looked up in this many rounds, so that only a share of all entries is on disk at once.
+ROUNDS = 2
+#: Entries of a part in one row of the stored counts.
+ROW_ENTRIES = 1 << 20
 #: Weights of word pairs, single words and the even spread in a word's probability.
 PAIR_WEIGHT, WORD_WEIGHT, EVEN_WEIGHT = 0.5, 0.45, 0.05
 
+_EDGES = np.arange(PARTS, dtype=np.uint64) * np.uint64((1 << 64) // PARTS)
+_COUNTS = "part int, hashes array<long>, target array<long>, background array<long>"
 
-def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(vocabulary entry of every word, entry of every word with the one before it, first word of each text).
 
-    The pair of a text's first word has entry -1: it has no word before it.
-    """
+def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash of every word, hash of every word with the one before it, whether that is in the same text, first word of each text)."""
     data, offsets = text_bytes(column)
     data = lower_ascii(data)
     starts, ends, first = word_spans(data, offsets)
-    hashes = hash_spans(data, starts, ends)
-    words = (hashes % np.uint64(VOCABULARY)).astype(np.int64)
-    pairs = np.full(len(words), -1)
-    if len(words) > 1:
-        joined = words[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words[1:].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        pairs[1:] = (joined >> np.uint64(64 - PAIRS.bit_length() + 1)).astype(np.int64)
-        pairs[first[:-1][first[:-1] < len(words)]] = -1
-    return words, pairs, first
+    words = hash_spans(data, starts, ends)
+    before = np.concatenate([words[:1], words[:-1]])
+    follows = np.ones(len(words), bool)
+    follows[first[:-1][first[:-1] < len(words)]] = False
+    return words, mix(before * np.uint64(0x9E3779B97F4A7C15) + mix(words)), follows, first
+
+
+def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values`` as lists; ``ends`` begins with 0."""
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def _dealt(first_part: int, hashes: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each part that the sorted hashes touch."""
+    cuts = np.append(np.searchsorted(hashes, _EDGES), len(hashes))
+    parts = np.flatnonzero(np.diff(cuts))
+    ends = np.append(cuts[parts], len(hashes))
+    return pa.RecordBatch.from_pydict({"part": pa.array(parts + first_part, pa.int32()), "hashes": _lists(ends, hashes), **{k: _lists(ends, v) for k, v in counts.items()}})
+
+
+def _flat(table: pa.Table, column: str) -> np.ndarray:
+    """The values of all lists of a column, end to end."""
+    chunks = [c.flatten().to_numpy() for c in table.column(column).chunks]
+    return np.concatenate(chunks) if chunks else np.zeros(0, np.int64)
 
 
 @dataclass(frozen=True)
 class Models:
-    """Counts of both models; pairs and words are (target, background) rows of arrays."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bits that each word costs under the target and under the background model."""
-        out = []
-        before = np.concatenate([[0], words[:-1]]) if len(words) else words
-        for word_counts, pair_counts in zip(self.words, self.pairs, strict=True):
-            single = WORD_WEIGHT * word_counts[words] / max(word_counts.sum(), 1) + EVEN_WEIGHT / VOCABULARY
-            known = np.where(pairs >= 0, word_counts[before], 0)
-            follow = np.minimum(pair_counts[pairs] / np.maximum(known, 1e-9), 1)
-            # After an unknown word, or at the start, the pair's weight goes to the single word.
-            out.append(-np.log2(np.where(known > 0, PAIR_WEIGHT * follow + single, single / (1 - PAIR_WEIGHT))))
-        return out[0], out[1]
+    """Counts of both models by part, their words in all (target, background) and the distinct words."""
 
+    counts: DataFrame
+    amounts: tuple[int, int]
+    vocabulary: int
 
-def train_models(docs: DataFrame, is_target: str = "is_target") -> Models:
-    """Count words and pairs over all of ``docs`` (text and a boolean column).
 
-    Every task adds up its share of the corpus and passes on the entries that occur; these
-    are summed by entry. What reaches the driver is bounded by the two table sizes.
-    """
+def train_models(docs: DataFrame, is_target: str = "is_target") -> Models:
+    """Count words and pairs over all of ``docs`` (text and a boolean column)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, VOCABULARY + PAIRS), np.int64)
         for batch in batches:
             for rows in slices(batch, "text"):
-                words, pairs, first = _entries(rows.column("text"))
+                words, pairs, follows, first = _entries(rows.column("text"))
                 chosen = np.repeat(rows.column("is_target").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-                entries = np.concatenate([words, pairs[pairs >= 0] + VOCABULARY])
-                target = np.concatenate([chosen, chosen[pairs >= 0]])
-                totals[0] += np.bincount(entries[target], minlength=totals.shape[1])
-                totals[1] += np.bincount(entries, minlength=totals.shape[1])
-        found = np.flatnonzero(totals[1])
-        yield pa.RecordBatch.from_pydict({"entry": found, "target": totals[0][found], "background": totals[1][found]})
+                for part, hashes, wanted in ((0, words, chosen), (PARTS, pairs[follows], chosen[follows])):
+                    found, background = np.unique(hashes, return_counts=True)
+                    some, times = np.unique(hashes[wanted], return_counts=True)
+                    target = np.zeros(len(found), np.int64)
+                    target[np.searchsorted(found, some)] = times
+                    yield _dealt(part, found, target=target, background=background)
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        hashes = _flat(table, "hashes")
+        order = np.argsort(hashes.view(np.uint64), kind="stable")
+        hashes = hashes[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        ends = np.append(np.arange(0, len(starts), ROW_ENTRIES), len(starts))
+        sums = {c: _lists(ends, np.add.reduceat(_flat(table, c)[order], starts)) for c in ("target", "background")}
+        return pa.table({"part": pa.array([key[0].as_py()] * (len(ends) - 1), pa.int32()), "hashes": _lists(ends, hashes[starts]), **sums})
 
     rows = docs.select("text", F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"))
-    counts = rows.mapInArrow(count, "entry long, target long, background long").groupBy("entry").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background")
-    )
-    table = counts.toArrow()
-    both = np.zeros((2, VOCABULARY + PAIRS))
-    both[0, table["entry"].to_numpy()] = table["target"].to_numpy()
-    both[1, table["entry"].to_numpy()] = table["background"].to_numpy()
-    amount = both[:, :VOCABULARY].sum(axis=1)
-    if 0 < amount[0] < amount[1]:
-        both[1] *= amount[0] / amount[1]
-    return Models(both[:, :VOCABULARY], both[:, VOCABULARY:])
+    counts = written(rows.mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(add_up, _COUNTS), "word-counts")
+    total = [F.sum(F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b)) for c in ("target", "background")]
+    target, background, vocabulary = counts.where(F.col("part") < PARTS).agg(*total, F.sum(F.size("hashes"))).first()
+    return Models(counts, (target or 0, background or 0), vocabulary or 0)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Runs of rows, numbered alike in every scan of the same stored table."""
+    first = TaskContext.get().partitionId() << 32
+    yield from enumerate((rows for batch in batches for rows in slices(batch, "text")), first)
+
+
+def _look_up(asked: pa.Table, counts: pa.Table) -> pa.Table:
+    """The counts of one part's asked hashes, in their order; 0 for what the models have not seen."""
+    hashes, known = _flat(asked, "hashes").view(np.uint64), _flat(counts, "hashes").view(np.uint64)
+    order = np.argsort(known)
+    at = np.searchsorted(known, hashes, sorter=order)
+    at = order[np.minimum(at, len(known) - 1)] if len(known) else at
+    seen = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(asked.column("hashes")).to_numpy())])
+    found = {}
+    for c in ("target", "background"):
+        values = np.zeros(len(hashes), np.int64)
+        values[seen] = _flat(counts, c)[at[seen]]
+        found[c] = _lists(ends, values)
+    return pa.table({"block": asked.column("block"), "part": asked.column("part"), **found})
 
 
 def score_documents(docs: DataFrame, models: Models) -> DataFrame:
@@ -105,23 +140,55 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     A text without words, null included, has null losses and a null score. Rows that share
     a doc_id are scored one by one; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    rows = docs.select("doc_id", "text")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words, pairs, first = _entries(part.column("text"))
-                count = np.diff(first)
-                means = []
-                for loss in shared.value.losses(words, pairs):
-                    so_far = np.concatenate([[0], np.cumsum(loss)])
-                    means.append((so_far[first[1:]] - so_far[first[:-1]]) / np.maximum(count, 1))
-                none = count == 0
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(count), *(pa.array(m, mask=none) for m in (*means, means[0] - means[1]))],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "score"],
-                )
-
-    key = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"doc_id {key}, n_words long, target_loss double, background_loss double, score double")
+    amounts, even = models.amounts, EVEN_WEIGHT / (models.vocabulary + 1)  # one more for all unknown words
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    result = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
+
+    def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _blocks(batches):
+            words, pairs, follows, _ = _entries(rows.column("text"))
+            for part, hashes in ((0, words), (PARTS, pairs[follows])):
+                asked = _dealt(part, np.unique(hashes))
+                asked = asked.filter(pa.array(asked.column("part").to_numpy() % ROUNDS == turn))
+                yield asked.append_column("block", pa.array(np.full(len(asked), block)))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _blocks(batches):
+            yield rows.append_column("block", pa.array(np.full(len(rows), block)))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = texts.combine_chunks()
+        words, pairs, follows, first = _entries(pa.concat_arrays(rows.column("text").chunks))
+        distinct, word_at = np.unique(words, return_inverse=True)
+        distinct_pairs, pair_at = np.unique(pairs[follows], return_inverse=True)
+        answers = answers.sort_by("part")
+        means, size = [], np.diff(first)
+        for c, amount in zip(("target", "background"), amounts, strict=True):
+            counts = _flat(answers, c)
+            if len(counts) != len(distinct) + len(distinct_pairs):
+                raise RuntimeError("the stored texts changed while they were scored")
+            word = counts[: len(distinct)][word_at]
+            single = WORD_WEIGHT * word / max(amount, 1) + even
+            known, pair = np.zeros(len(words)), np.zeros(len(words))
+            known[1:] = word[:-1]
+            known[~follows] = 0
+            pair[follows] = counts[len(distinct) :][pair_at]
+            # After an unknown word, or at the start, the pair's weight goes to the single word.
+            loss = -np.log2(np.where(known > 0, PAIR_WEIGHT * pair / np.maximum(known, 1) + single, single / (1 - PAIR_WEIGHT)))
+            so_far = np.concatenate([[0], np.cumsum(loss)])
+            means.append((so_far[first[1:]] - so_far[first[:-1]]) / np.maximum(size, 1))
+        none = size == 0
+        values = [pa.array(m, mask=none) for m in (*means, means[0] - means[1])]
+        return pa.table([rows.column("doc_id"), pa.array(size), *values], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+
+    with passing_steps(docs.sparkSession) as step:
+        texts = step(docs.select("doc_id", "text"), "texts")
+        answers = []
+        for turn in range(ROUNDS):
+            asked = texts.mapInArrow(lambda batches, turn=turn: ask(turn, batches), "part int, hashes array<long>, block long")
+            counts = models.counts.where(F.col("part") % ROUNDS == turn)
+            found = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_look_up, "block long, part int, target array<long>, background array<long>")
+            answers.append(step(found, "counts-of-blocks"))
+        numbered = texts.mapInArrow(number, f"doc_id {kind}, text string, block long")
+        scored = numbered.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).groupBy("block")).applyInArrow(score, result)
+        return written(scored, "scores")

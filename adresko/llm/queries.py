@@ -22,8 +22,6 @@ from adresko.llm.token_files import read_token_shards, token_summary, write_toke
 from adresko.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: The target model learns from at most this many labelled documents.
-TARGET_DOCS = 20_000
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,13 +54,12 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_against_good_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy difference of all documents between good texts and the whole corpus.
 
-    The target model learns from a bounded, repeatable sample of documents labelled good
-    and not toxic; the background model learns from every document.
+    The target model learns from all documents labelled good and not toxic; the background
+    model learns from every document.
     """
-    good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    sample = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCS).withColumn("is_target", F.lit(True))
-    docs = _table(spark, data_dir, "documents")
-    return score_documents(docs, train_models(docs.join(F.broadcast(sample), "doc_id", "left")))
+    good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_documents(docs, train_models(docs.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

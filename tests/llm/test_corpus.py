@@ -1,7 +1,9 @@
 """Operators on whole corpora: token shards, mixes, domain scores, chats and audits."""
 
+import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -75,6 +77,30 @@ def test_scores_separate_held_out_texts(spark, no_docs):
     assert score_documents(no_docs, models).count() == 0
 
 
+def test_scores_match_exact_counts_of_many_words(spark):
+    # More distinct words and pairs than a small table of counts could tell apart.
+    texts = [" ".join(f"w{i}x{j * j % 3001}" for j in range(3000)) for i in range(120)] + ["W0x0 w0x1 w0x4 new w0x0", "w5x0"]
+    docs = spark.createDataFrame([(i, t, i % 3 == 0) for i, t in enumerate(texts)], "doc_id long, text string, is_target boolean").repartition(4)
+    models = train_models(docs.where("doc_id < 120"))
+    words, pairs = [Counter(), Counter()], [Counter(), Counter()]
+    for i, text in enumerate(texts[:120]):
+        said = text.split()
+        for k in (0, 1) if i % 3 == 0 else (1,):
+            words[k].update(said)
+            pairs[k].update(zip(said, said[1:], strict=False))
+    totals = tuple(w.total() for w in words)
+    assert (models.vocabulary, models.amounts) == (len(words[1]), totals)
+    got = {r.doc_id: (r.target_loss, r.background_loss) for r in score_documents(docs, models).collect()}
+    for i, text in enumerate(texts):
+        said = text.lower().split()
+        for k in (0, 1):
+            loss = 0
+            for before, word in zip([None, *said], said, strict=False):
+                single = 0.45 * words[k][word] / totals[k] + 0.05 / (len(words[1]) + 1)
+                loss -= math.log2(0.5 * pairs[k][before, word] / words[k][before] + single if words[k][before] else 2 * single)
+            assert got[i][k] == pytest.approx(loss / len(said))
+
+
 def test_templates_fold_constants_and_stay_in_their_language():
     template = "{% if 'a' == 'a' %}x{{ 'y' | upper }}{% else %}never{% endif %}z"
     assert len(parse(template)) == 1
