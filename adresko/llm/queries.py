@@ -64,7 +64,7 @@ def score_against_good_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to, and the one to keep of each."""
-    linked = link_near_duplicates(_table(spark, data_dir, "documents"))
+    linked = link_near_duplicates(_table(spark, data_dir, "documents"), min_percent=85)
     return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -26,8 +26,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    kept = link_near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    """One document of each group that shares 80% of its shingles, the one with the smallest id."""
+    kept = link_near_duplicates(docs, min_percent=80).where("doc_id = component_id").select("doc_id")
     return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
