@@ -4,8 +4,8 @@ Fixed patterns find assignments of passwords and tokens, access keys and long he
 strings. The frequency of a value across the corpus says more than its form: an example
 key from a manual turns up with many owners, a leaked one with a single owner. So every
 candidate value is counted by distinct repositories and owners. That verdict is attached
-to each span, and it also decides on random-looking strings without a known form: they
-count as secrets only if one owner alone holds them.
+to each span, and it also decides on random-looking strings without a known form: copied
+examples among them are counted, but not listed as secrets.
 """
 
 from __future__ import annotations
@@ -69,9 +69,9 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     A span is a struct of start, kind, end (code points, end exclusive), owners and
     repositories (distinct ones whose texts hold the value) and live: true if fewer than
-    ``EXAMPLE_OWNERS`` owners hold it. Spans of kind ``random`` are kept only with a single
-    owner. A null text is empty. A null repository or owner does not count towards the
-    distinct ones. Rows that share a doc_id stay apart. Other columns are not read.
+    ``EXAMPLE_OWNERS`` owners hold it. A null text is empty. A null repository or owner
+    does not count towards the distinct ones. Rows that share a doc_id stay apart. Other
+    columns are not read.
     """
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +91,6 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     judged = (
         spans.withColumn("value", F.col("span.value"))
         .join(values, "value")
-        .where((kind != "random") | (F.col("owners") <= 1))
         .groupBy("row")
         .agg(
             F.sort_array(
@@ -111,7 +110,11 @@ def span_list(spans: str, *kinds: str) -> Column:
 
 
 def secret_summary(found: DataFrame) -> DataFrame:
-    """Counts and span lists of each document, with the number of live-looking secrets."""
+    """Counts and span lists of each document, with the number of live-looking secrets.
+
+    Random-looking strings that are copied examples count in n_examples, but are not in ``spans``.
+    """
+    found = found.withColumn("listed", F.filter("spans", lambda s: (s["kind"] != "random") | s["live"]))
 
     def count(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("spans", test)).cast("long")
@@ -123,7 +126,7 @@ def secret_summary(found: DataFrame) -> DataFrame:
         "doc_id",
         *map(count_kind, KINDS[:3]),
         F.sha2(span_list("spans", *KINDS[:3]), 256).alias("base_sha256"),
-        span_list("spans").alias("spans"),
+        span_list("listed").alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),
         count(lambda s: ~s["live"]).alias("n_examples"),
     )
