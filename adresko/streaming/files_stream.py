@@ -7,7 +7,7 @@ a record is (file time, file name, line number): a record replaces an address on
 its key is greater than the one applied before, so an old file arriving late never
 overrides a newer one and a file delivered twice changes nothing the second time.
 Every address touched takes its winning file's time as updated_at (and created_at when
-new); rejected records are kept per batch with their reasons.
+new); rejected records and malformed lines are kept per batch with their reasons.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def apply_file_batch(batch: DataFrame, batch_id: int, base: str, postal_ref: Dat
     if state.committed_path(spark, base, version):
         return
     reg, last = state.read_version(spark, base, state.latest_version(spark, base), LAST_RECORD_SCHEMA)
-    records, _ = parse_csv_lines(batch)
+    records, malformed = parse_csv_lines(batch)
+    malformed.write.mode("overwrite").parquet(f"{base}/malformed/{version:012d}")
     times = batch.groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
     rows = records.join(times, "file_name", "left").drop("code_departement").withColumnRenamed("file_name", "source_file")
     staged = stage_addresses(rows).withColumn("_order", F.struct("source_file", "line_no"))
