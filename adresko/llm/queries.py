@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adresko.llm.byte_bpe import decode_ids, encode_texts
 from adresko.llm.contamination import find_leaks
 from adresko.llm.domain_score import score_documents, train_models
 from adresko.llm.near_duplicates import link_near_duplicates
@@ -18,19 +19,22 @@ from adresko.llm.quality_rules import judge_texts
 from adresko.llm.repeated_text import remove_repeats, repeat_summary
 from adresko.llm.secret_scan import scan_secrets, secret_summary
 from adresko.llm.source_mix import mix_sources
+from adresko.llm.token_alignment import align_texts, link_tokens
 from adresko.llm.token_files import read_token_shards, token_summary, write_token_shards
 from adresko.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +93,21 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages that repeat earlier ones."""
     return repeat_summary(remove_repeats(_table(spark, data_dir, "documents")))
+
+
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-level token ids of all documents, and the texts that they decode to, as digests."""
+    path = tokenizer_path(BYTE_TOKENIZER_FILE)
+    decoded = decode_ids(encode_texts(_table(spark, data_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def align_two_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tokens of two tokenizers cover the same text, and how usual each link is."""
+    files = (tokenizer_path(name) for name in (BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE))
+    return link_tokens(align_texts(_table(spark, data_dir, "documents"), *files))
