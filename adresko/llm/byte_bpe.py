@@ -28,9 +28,9 @@ from adresko.llm.byte_text import slices, text_bytes
 
 #: What the tokenizer takes as one word.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SLICE_BYTES = 4 << 20
-#: Bytes of distinct pieces that a Python worker remembers.
-CACHED_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes of distinct pieces that a Python worker remembers; with their bookkeeping they take about 30 times as much.
+CACHED_BYTES = 3 << 20
 #: Bytes of a word up to which its tree is merged beside those of other words, and the words in one step.
 SHORT_WORD, STEP_WORDS = 64, 1 << 13
 _NO_RANK = 1 << 30

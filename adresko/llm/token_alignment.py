@@ -27,9 +27,9 @@ from adresko.llm.byte_bpe import PieceCache, byte_bpe, distinct_pieces, piece_st
 from adresko.llm.byte_text import slices, text_bytes
 from adresko.session import written
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Tokens in a block of documents, about; a longer document is a block of its own.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: Links of a group up to which they are listed one by one; in larger groups equal ids are counted first.
 LISTED_LINKS = 1 << 10
 #: Ids of the second tokenizer are below this, those of the first below 2**16, so a pair is one integer.
@@ -64,8 +64,8 @@ def gallop(wanted: np.ndarray, ends: np.ndarray, begin: np.ndarray) -> np.ndarra
 def common_ends(first: np.ndarray, second: np.ndarray, first_at: np.ndarray, second_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places in both lists of ends that they share.
 
-    ``first_at`` and ``second_at`` say where each text begins in the lists, and have the
-    lists' lengths at their ends. No search leaves its text.
+    ``first_at`` and ``second_at`` say where each piece of text that both split on its own
+    begins in the lists, and have the lists' lengths at their ends. No search leaves its piece.
     """
     if len(first) > len(second):
         return common_ends(second, first, second_at, first_at)[::-1]
@@ -138,8 +138,9 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
                 kept = usable[piece_text]
                 a, b = a[np.repeat(kept, a_count)], b[np.repeat(kept, b_count)]
                 at = np.searchsorted(piece_text, np.arange(len(offsets)))
-                a_at, b_at = (np.append(0, np.cumsum(np.where(kept, n, 0)))[at] for n in (a_count, b_count))
-                in_a, in_b = common_ends(token_ends(a, pair.lengths[0]), token_ends(b, pair.lengths[1]), a_at, b_at)
+                a_pieces, b_pieces = (np.append(0, np.cumsum(np.where(kept, n, 0))) for n in (a_count, b_count))
+                in_a, in_b = common_ends(token_ends(a, pair.lengths[0]), token_ends(b, pair.lengths[1]), a_pieces, b_pieces)
+                a_at, b_at = a_pieces[at], b_pieces[at]
                 groups = np.searchsorted(in_a, a_at)
                 size = np.diff(groups)
                 lists = [_lists(a_at, a), _lists(b_at, b)]
@@ -174,24 +175,24 @@ def _linked(text: np.ndarray, a: np.ndarray, b: np.ndarray, a_size: np.ndarray,
 
 
 @lru_cache(maxsize=1)
-def _written_ids() -> tuple[list[str], ...]:
-    """Ids as text, each with what can follow it."""
-    return tuple([f"{i}{mark}" for i in range(1 << 16)] for mark in (",", "|", ";", ""))
+def _written_ids() -> list[str]:
+    """Every id as text with what can follow it: first all with a comma, then with each other mark."""
+    return [f"{i}{mark}" for mark in (",", "|", ";", "") for i in range(1 << 16)]
 
 
 def _digests(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray, groups: np.ndarray) -> list[str]:
     """For each text the SHA-256 of its groups, written like ``a1,a2|b1;a3|b2,b3``; '' without tokens."""
-    comma, bar, semicolon, nothing = _written_ids()
-    out = np.empty(len(a) + len(b), object)
+    written_id = _written_ids().__getitem__
+    out = np.empty(len(a) + len(b), np.int32)
     a_end, b_end = np.cumsum(a_size), np.cumsum(b_size)
-    a_place = np.arange(len(a)) + np.repeat(b_end - b_size, a_size)
-    b_place = np.arange(len(b)) + np.repeat(a_end, b_size)
-    out[a_place], out[b_place] = [comma[i] for i in a.tolist()], [comma[i] for i in b.tolist()]
-    out[a_place[a_end - 1]], out[b_place[b_end - 1]] = [bar[i] for i in a[a_end - 1].tolist()], [semicolon[i] for i in b[b_end - 1].tolist()]
-    last = groups[1:][np.diff(groups) > 0] - 1
-    out[b_place[b_end[last] - 1]] = [nothing[i] for i in b[b_end[last] - 1].tolist()]
-    ends = np.append(0, a_end + b_end)[groups]
-    return [hashlib.sha256("".join(out[i:j].tolist()).encode()).hexdigest() if i < j else "" for i, j in zip(ends[:-1], ends[1:], strict=True)]
+    out[np.arange(len(a)) + np.repeat(b_end - b_size, a_size)] = a
+    out[np.arange(len(b)) + np.repeat(a_end, b_size)] = b
+    ends = a_end + b_end
+    out[ends - b_size - 1] += 1 << 16
+    out[ends - 1] += 2 << 16
+    out[ends[groups[1:][np.diff(groups) > 0] - 1] - 1] += 1 << 16
+    at = np.append(0, ends)[groups]
+    return [hashlib.sha256("".join(map(written_id, out[i:j].tolist())).encode()).hexdigest() if i < j else "" for i, j in zip(at[:-1], at[1:], strict=True)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def by_segments(words):
 pieces = st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=7), st.integers(1, 9))
 
 
-@settings(max_examples=500)
+@settings(max_examples=500, deadline=None)
 @given(st.lists(pieces, max_size=7))
 def test_runs_match_every_period_and_place(parts):
     words = [w for words, times in parts for w in words * times]

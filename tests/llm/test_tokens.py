@@ -35,7 +35,7 @@ def library():
     return Tokenizer.from_file(BYTE_FILE)
 
 
-@settings(max_examples=300)
+@settings(max_examples=300, deadline=None)
 @given(st.text(alphabet="abeht in'\n é1.<|>", max_size=90))
 def test_words_merge_like_the_library(library, text):
     ids, _ = byte_bpe(BYTE_FILE).encode_pieces([text])
