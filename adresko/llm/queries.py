@@ -19,7 +19,7 @@ from adresko.llm.quality_rules import judge_texts
 from adresko.llm.repeated_text import remove_repeats, repeat_summary
 from adresko.llm.secret_scan import scan_secrets, secret_summary
 from adresko.llm.source_mix import mix_sources
-from adresko.llm.token_alignment import align_texts, link_tokens
+from adresko.llm.token_alignment import link_tokens
 from adresko.llm.token_files import read_token_shards, token_summary, write_token_shards
 from adresko.session import scratch_path
 
@@ -110,4 +110,4 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_two_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens of two tokenizers cover the same text, and how usual each link is."""
     files = (tokenizer_path(name) for name in (BYTE_TOKENIZER_FILE, PIECE_TOKENIZER_FILE))
-    return link_tokens(align_texts(_table(spark, data_dir, "documents"), *files))
+    return link_tokens(_table(spark, data_dir, "documents"), *files)

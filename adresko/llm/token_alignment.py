@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,17 @@ from adresko.llm.byte_bpe import PieceCache, byte_bpe, distinct_pieces, piece_st
 from adresko.llm.byte_text import slices, text_bytes
 from adresko.session import written
 
-SLICE_BYTES = 1 << 20
-#: Tokens in a block of documents, about; a longer document is a block of its own.
-BLOCK_TOKENS = 1 << 19
+#: Text that is aligned in one step, and whose pairs are counted as one block.
+SLICE_BYTES = 3 << 19
 #: Links of a group up to which they are listed one by one; in larger groups equal ids are counted first.
 LISTED_LINKS = 1 << 10
 #: Ids of the second tokenizer are below this, those of the first below 2**16, so a pair is one integer.
 SECOND_IDS = 1 << 15
 
+#: What a block knows of its documents: sizes, where their linked pairs end, each pair's place
+#: among the distinct ones and how often it is linked; and the distinct pairs with their documents.
+_NUMBERS = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "ends": "int", "at": "int", "times": "long", "pairs": "int", "docs": "long"}
+
 
 def token_ends(ids: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes from the first one."""
@@ -112,6 +115,31 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[ends])
 
 
+def _align(byte_file: str, piece_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pair = _pair(byte_file, piece_file)
+    for batch in batches:
+        for rows in slices(batch, "text", SLICE_BYTES):
+            data, offsets = text_bytes(rows.column("text"))
+            data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
+            starts = piece_starts(data, offsets)
+            piece_text = np.searchsorted(offsets, starts, "right") - 1
+            distinct, pieces = distinct_pieces(data, starts)
+            (a, a_count), (b, b_count) = pair.first(distinct, pieces), pair.second(distinct, pieces)
+            usable = np.diff(offsets) > 1
+            usable[piece_text[(a_count == 0) | (b_count == 0)]] = False
+            kept = usable[piece_text]
+            a, b = a[np.repeat(kept, a_count)], b[np.repeat(kept, b_count)]
+            at = np.searchsorted(piece_text, np.arange(len(offsets)))
+            a_pieces, b_pieces = (np.append(0, np.cumsum(np.where(kept, n, 0))) for n in (a_count, b_count))
+            in_a, in_b = common_ends(token_ends(a, pair.lengths[0]), token_ends(b, pair.lengths[1]), a_pieces, b_pieces)
+            a_at, b_at = a_pieces[at], b_pieces[at]
+            groups = np.searchsorted(in_a, a_at)
+            size = np.diff(groups)
+            lists = [_lists(a_at, a), _lists(b_at, b)]
+            lists += [_lists(groups, (x + 1 - np.repeat(begin[:-1], size)).astype(np.int32)) for x, begin in ((in_a, a_at), (in_b, b_at))]
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists], ["doc_id", "a", "b", "a_ends", "b_ends"])
+
+
 def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """doc_id, the token ids ``a`` and ``b`` of a space and the text, and their groups.
 
@@ -122,32 +150,8 @@ def align_texts(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     repeated and null doc_ids stay as they are; other columns are not read.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(byte_file, piece_file)
-        for batch in batches:
-            for rows in slices(batch, "text", SLICE_BYTES):
-                data, offsets = text_bytes(rows.column("text"))
-                data, offsets = np.insert(data, offsets[:-1], 32), offsets + np.arange(len(offsets))
-                starts = piece_starts(data, offsets)
-                piece_text = np.searchsorted(offsets, starts, "right") - 1
-                distinct, pieces = distinct_pieces(data, starts)
-                (a, a_count), (b, b_count) = pair.first(distinct, pieces), pair.second(distinct, pieces)
-                usable = np.diff(offsets) > 1
-                usable[piece_text[(a_count == 0) | (b_count == 0)]] = False
-                kept = usable[piece_text]
-                a, b = a[np.repeat(kept, a_count)], b[np.repeat(kept, b_count)]
-                at = np.searchsorted(piece_text, np.arange(len(offsets)))
-                a_pieces, b_pieces = (np.append(0, np.cumsum(np.where(kept, n, 0))) for n in (a_count, b_count))
-                in_a, in_b = common_ends(token_ends(a, pair.lengths[0]), token_ends(b, pair.lengths[1]), a_pieces, b_pieces)
-                a_at, b_at = a_pieces[at], b_pieces[at]
-                groups = np.searchsorted(in_a, a_at)
-                size = np.diff(groups)
-                lists = [_lists(a_at, a), _lists(b_at, b)]
-                lists += [_lists(groups, (x + 1 - np.repeat(begin[:-1], size)).astype(np.int32)) for x, begin in ((in_a, a_at), (in_b, b_at))]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *lists], ["doc_id", "a", "b", "a_ends", "b_ends"])
-
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>")
+    schema = f"doc_id {kind}, a array<int>, b array<int>, a_ends array<int>, b_ends array<int>"
+    return docs.select("doc_id", "text").mapInArrow(partial(_align, byte_file, piece_file), schema)
 
 
 def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -195,39 +199,26 @@ def _digests(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarra
     return [hashlib.sha256("".join(map(written_id, out[i:j].tolist())).encode()).hexdigest() if i < j else "" for i, j in zip(at[:-1], at[1:], strict=True)]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(byte_file: str, piece_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of documents: what is known of each, and its distinct pairs."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        ends = np.append(0, np.cumsum([len(x) if x.is_valid else 0 for x in batch.column("a")]))
-        row = 0
-        while row < len(batch):
-            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_TOKENS, "right")) - 1)
-            rows = batch.slice(row, stop - row)
-            row = stop
-            a, b, a_ends, b_ends = (rows.column(c).flatten().to_numpy() for c in ("a", "b", "a_ends", "b_ends"))
-            n_a, n_b, n_groups = (np.array([len(x) for x in rows.column(c)], np.int64) for c in ("a", "b", "a_ends"))
-            groups = np.append(0, np.cumsum(n_groups))
-            first = np.zeros(len(a_ends), bool)
-            first[groups[:-1][n_groups > 0]] = True
-            a_size, b_size = (np.where(first, x, np.diff(x, prepend=0)).astype(np.int64) for x in (a_ends, b_ends))
-            text = np.repeat(np.arange(len(rows)), n_groups)
-            key, times = _linked(text, a, b, a_size, b_size)
-            pairs, at = np.unique(key & ((1 << 31) - 1), return_inverse=True)
-            one = np.array([0, len(pairs)])
-            columns = {
-                "block": [number],
-                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id")),
-                **{name: _lists(np.array([0, len(rows)]), x) for name, x in (("n_a", n_a), ("n_b", n_b), ("n_groups", n_groups), ("n_links", _sums(a_size * b_size, groups)))},
-                "digests": pa.array([_digests(a, b, a_size, b_size, groups)], pa.list_(pa.string())),
-                "pairs": _lists(one, pairs.astype(np.int32)),
-                "docs": _lists(one, np.bincount(at, minlength=len(pairs)).astype(np.int64)),
-                "ends": _lists(np.array([0, len(rows)]), np.searchsorted(key >> 31, np.arange(len(rows)), "right").astype(np.int32)),
-                "at": _lists(np.array([0, len(at)]), at.astype(np.int32)),
-                "times": _lists(np.array([0, len(at)]), times.astype(np.int64)),
-            }
-            number += 1
-            yield pa.RecordBatch.from_pydict(columns)
+    for number, rows in enumerate(_align(byte_file, piece_file, batches), TaskContext.get().partitionId() << 32):
+        a, b, a_ends, b_ends = (rows.column(c).flatten().to_numpy() for c in ("a", "b", "a_ends", "b_ends"))
+        n_a, n_b, n_groups = (np.diff(rows.column(c).offsets.to_numpy()).astype(np.int64) for c in ("a", "b", "a_ends"))
+        groups = np.append(0, np.cumsum(n_groups))
+        first = np.zeros(len(a_ends), bool)
+        first[groups[:-1][n_groups > 0]] = True
+        a_size, b_size = (np.where(first, x, np.diff(x, prepend=0)).astype(np.int64) for x in (a_ends, b_ends))
+        key, times = _linked(np.repeat(np.arange(len(rows)), n_groups), a, b, a_size, b_size)
+        pairs, at = np.unique(key & ((1 << 31) - 1), return_inverse=True)
+        each = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": _sums(a_size * b_size, groups)}
+        each |= {"ends": np.searchsorted(key >> 31, np.arange(len(rows)), "right"), "at": at, "times": times, "pairs": pairs, "docs": np.bincount(at, minlength=len(pairs))}
+        columns = {
+            "block": [number],
+            "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id")),
+            "digests": pa.array([_digests(a, b, a_size, b_size, groups)], pa.list_(pa.string())),
+            **{name: _lists(np.array([0, len(each[name])]), each[name].astype(np.int32 if kind == "int" else np.int64)) for name, kind in _NUMBERS.items()},
+        }
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,20 +233,20 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *names, "n_best", "count_sum", "groups_sha256"])
 
 
-def link_tokens(aligned: DataFrame) -> DataFrame:
+def link_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """What the tokens of each document are linked with, judged by the whole corpus.
 
-    ``aligned`` comes from ``align_texts``. For each of its rows: doc_id, n_a, n_b and
-    n_groups; n_links, the pairs of tokens that share a group; n_best, those of them whose
-    ids are linked in as many documents as the first id is with any other; count_sum, the
-    documents of all links added up; and groups_sha256, a digest of the groups. A document
-    is a row, also where rows share a doc_id. Without tokens everything is 0 and the digest
-    is empty.
+    The texts of ``docs`` are aligned as by ``align_texts``. For each row: doc_id, n_a, n_b
+    and n_groups; n_links, the pairs of tokens that share a group; n_best, those of them
+    whose ids are linked in as many documents as the first id is with any other; count_sum,
+    the documents of all links added up; and groups_sha256, a digest of the groups. A
+    document is a row, also where rows share a doc_id. Without tokens everything is 0 and
+    the digest is empty.
     """
-    kind = aligned.schema["doc_id"].dataType.simpleString()
-    numbers = ", ".join(f"{c} array<long>" for c in ("n_a", "n_b", "n_groups", "n_links"))
-    schema = f"block long, doc_ids array<{kind}>, {numbers}, digests array<string>, pairs array<int>, docs array<long>, ends array<int>, at array<int>, times array<long>"
-    blocks = written(aligned.mapInArrow(_blocks, schema), "token-links")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    numbers = ", ".join(f"{c} array<{t}>" for c, t in _NUMBERS.items())
+    schema = f"block long, doc_ids array<{kind}>, digests array<string>, {numbers}"
+    blocks = written(docs.select("doc_id", "text").mapInArrow(partial(_blocks, byte_file, piece_file), schema), "token-links")
     held = blocks.select(F.inline(F.arrays_zip("pairs", "docs"))).groupBy("pairs").agg(F.sum("docs").alias("count"))
     held = written(held.withColumn("first", F.shiftright("pairs", 15)), "pair-counts")
     top = held.groupBy("first").agg(F.max("count").alias("top"))

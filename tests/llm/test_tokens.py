@@ -105,11 +105,13 @@ def test_links_match_brute_force(odd_docs, made_up_docs, no_docs, library):
     held, top = Counter(p for c in links for p in c), defaultdict(int)
     for (x, _), n in held.items():
         top[x] = max(top[x], n)
+    ids = Counter((doc_id, *(tuple(i for g in groups for i in g[k]) for k in (0, 1))) for doc_id, groups in rows)
+    assert Counter((r.doc_id, tuple(r.a), tuple(r.b)) for r in align_texts(docs, BYTE_FILE, PIECE_FILE).collect()) == ids
     expected = Counter()
     for (doc_id, groups), found in zip(rows, links, strict=True):
         text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
         best = sum(n for p, n in found.items() if held[p] == top[p[0]])
         sums = sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), found.total(), best, sum(n * held[p] for p, n in found.items())
         expected[doc_id, *sums, hashlib.sha256(text.encode()).hexdigest() if groups else ""] += 1
-    assert Counter(map(tuple, link_tokens(align_texts(docs, BYTE_FILE, PIECE_FILE)).collect())) == expected
-    assert link_tokens(align_texts(no_docs, BYTE_FILE, PIECE_FILE)).count() == 0
+    assert Counter(map(tuple, link_tokens(docs, BYTE_FILE, PIECE_FILE).collect())) == expected
+    assert link_tokens(no_docs, BYTE_FILE, PIECE_FILE).count() == 0
