@@ -407,6 +407,13 @@ def load_department_files(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
+def import_csv_folder(spark: SparkSession, folder: str, departments: list[str] | None = None) -> DataFrame:
+    """Import the real CSV files under ``folder`` into a new raw table; one row per line but accepted headers."""
+    root = scratch_path(spark, "import")
+    files.import_folder(spark, folder, f"{root}/raw", f"{root}/quarantine", departments)
+    return files.imported_lines(spark, f"{root}/raw", f"{root}/quarantine")
+
+
 def malformed_csv_lines(spark: SparkSession, d: str) -> DataFrame:
     _, bad = files.parse_csv_lines(_lines(spark, d))
     return bad

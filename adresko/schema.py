@@ -38,8 +38,6 @@ SOURCE_COLUMNS = [
 
 RAW_COLUMNS = SOURCE_COLUMNS + ["source_file"]
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in SOURCE_COLUMNS])
-
 # Typed columns after staging; the others stay strings.
 STAGED_TYPES: dict[str, T.DataType] = {
     "numero": T.IntegerType(),
