@@ -5,9 +5,9 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the input tables
 batch), ``street_renames``, ``csv_lines`` (newer department exports as text lines),
 ``postal_ref`` (official commune/postal-code pairs) and ``department_boxes``.
 
-Jobs that change the register write the new registry to a fresh folder under the
-session's ``spark.checkpoint.dir`` (shared storage on a cluster), publish it, and return
-their report read back from what was written.
+Jobs that change the register publish a new version of it, in which only the departments
+that changed are written anew, and return their report read back from there. Everything is
+stored under the session's ``spark.checkpoint.dir`` (shared storage on a cluster).
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ from adresko.operators.staging import stage_addresses as _stage
 from adresko.plans import layout
 from adresko.plans.graph import parcel_groups
 from adresko.plans.sql import register_sql
-from adresko.session import scratch_path
+from adresko.session import scratch_path, written
 from adresko.sources import department_files as files
 from adresko.sources import store
-from adresko.sources.registry_io import read_registry, write_registry
+from adresko.sources.registry_io import read_registry, write_changes, write_registry
 from adresko.sources.sampling import sample_by_id
 from adresko.sources.tables import read_table
 
@@ -333,55 +333,50 @@ def validate_address_changes(spark: SparkSession, d: str) -> DataFrame:
     return _validated(spark, d).select("change_seq", "id", "change_ts", "accepted", "reasons")
 
 
-def _publish(spark: SparkSession, reg: model.Registry, report: DataFrame, name: str) -> DataFrame:
-    """Write the new registry with its report, publish it, return the report read back."""
-    path = write_registry(reg, scratch_path(spark, name), extra={"report": report})
+def _publish(spark: SparkSession, d: str, reg: model.Registry, report: DataFrame) -> DataFrame:
+    """Publish a changed registry as a new version with its report; the report, read back."""
+    path = write_changes(reg, store.registry_version(spark, d), extra={"report": report})
     return spark.read.schema(report.schema).parquet(f"{path}/report")
 
 
-def _stored_registry(spark: SparkSession, d: str) -> model.Registry:
-    """The registry built from address_rows, as stored for this input folder."""
-    return store.registry(spark, d)
-
-
-def _with_validated(spark: SparkSession, d: str, apply, name: str) -> DataFrame:
+def _with_validated(spark: SparkSession, d: str, apply) -> DataFrame:
     """Run a change job over the validated batch, kept on executors while it is written."""
-    reg = _stored_registry(spark, d)
+    reg = _registry(spark, d)
     validated = _validated(spark, d).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_reg, report = apply(reg, validated, AT1)
-        return _publish(spark, new_reg, report, name)
+        return _publish(spark, d, new_reg, report)
     finally:
         validated.unpersist()
 
 
 def upsert_address_changes(spark: SparkSession, d: str) -> DataFrame:
     """The insert-or-update procedure over the change batch; one outcome per change."""
-    return _with_validated(spark, d, changes.upsert_changes, "upsert")
+    return _with_validated(spark, d, changes.upsert_changes)
 
 
 def insert_addresses(spark: SparkSession, d: str) -> DataFrame:
     """Insert complete new addresses from the change batch; one outcome per change."""
-    return _with_validated(spark, d, changes.insert_addresses, "insert")
+    return _with_validated(spark, d, changes.insert_addresses)
 
 
 def rename_address_street(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, report = changes.rename_address_street(_stored_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
-    return _publish(spark, new_reg, report, "rename-address")
+    new_reg, report = changes.rename_address_street(_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
+    return _publish(spark, d, new_reg, report)
 
 
 def rename_street(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, report = changes.rename_street(_stored_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
-    return _publish(spark, new_reg, report, "rename-street")
+    new_reg, report = changes.rename_street(_registry(spark, d), read_table(spark, d, "street_renames"), AT1)
+    return _publish(spark, d, new_reg, report)
 
 
 def delete_incomplete_addresses(spark: SparkSession, d: str) -> DataFrame:
-    new_reg, removed = changes.delete_incomplete(_stored_registry(spark, d))
-    return _publish(spark, new_reg, removed, "delete-incomplete")
+    new_reg, removed = changes.delete_incomplete(_registry(spark, d))
+    return _publish(spark, d, new_reg, removed)
 
 
 def stamp_changes(spark: SparkSession, d: str) -> DataFrame:
-    reg = _stored_registry(spark, d)
+    reg = _registry(spark, d)
     old = changes.addresses_with_parcels(reg)
     new_reg, _ = changes.upsert_changes(reg, _validated(spark, d), AT1)
     new = changes.addresses_with_parcels(new_reg)
@@ -423,23 +418,25 @@ def load_audit(spark: SparkSession, d: str) -> DataFrame:
     return files.load_audit(_lines(spark, d))
 
 
-def reload_departments(spark: SparkSession, d: str) -> DataFrame:
-    """Replace the departments of the newer files, keeping creation dates of survivors."""
-    old = _registry(spark, d)
+def _reload(spark: SparkSession, d: str) -> tuple[model.Registry, DataFrame]:
+    """Publish the registry with the departments of the newer files reloaded; it, and their codes."""
     records, _ = files.parse_csv_lines(_lines(spark, d))
-    staged_new = _stage(records.drop("code_departement").withColumnRenamed("file_name", "source_file").drop("line_no"))
-    result = changes.reload_departments(old.adresse, staged_new, AT1)
-    return result.select(
-        "id",
-        "code_departement",
-        "code_insee",
-        "numero",
-        "code_postal",
-        "type_position",
-        "certification_commune",
-        "created_at",
-        "updated_at",
-    )
+    staged = written(_stage(records.drop("code_departement", "line_no").withColumnRenamed("file_name", "source_file")), "staged-records")
+    reg, rejects = changes.reload_registry(_registry(spark, d), staged, AT1)
+    path = write_changes(reg, store.registry_version(spark, d), extra={"rejects": rejects})
+    return read_registry(spark, path), staged.where(F.col("code_departement").isNotNull()).select("code_departement").distinct()
+
+
+def reload_registry(spark: SparkSession, d: str) -> DataFrame:
+    """Reload all six tables for the departments of the newer files; what that changed where."""
+    after, departments = _reload(spark, d)
+    return changes.compare_registries(_registry(spark, d), after, departments)
+
+
+def reload_departments(spark: SparkSession, d: str) -> DataFrame:
+    """The addresses after the same reload, with creation dates of survivors kept."""
+    columns = ["id", "code_departement", "code_insee", "numero", "code_postal", "type_position", "certification_commune"]
+    return _reload(spark, d)[0].adresse.select(*columns, "created_at", "updated_at")
 
 
 def sample_addresses(spark: SparkSession, d: str) -> DataFrame:

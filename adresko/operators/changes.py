@@ -10,6 +10,7 @@ per task.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from adresko.functions.geo import gps_reason
 from adresko.functions.text import department_code, fold_text, street_type, trim_ws
 from adresko.operators.model import (
     Registry,
-    build_addresses,
     build_communes,
     build_former_communes,
     build_postal_links,
     build_streets,
     denormalize,
+    normalize,
     parcels_per_address,
+    rejected_rows,
     ts_literal,
 )
 from adresko.operators.quality import outside_box
@@ -37,6 +39,7 @@ from adresko.schema import (
     REGISTRY_COLUMNS,
     REGISTRY_KEYS,
 )
+from adresko.session import written
 
 DEFAULT_CHANGE_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -119,18 +122,17 @@ def add_missing_parents(reg: Registry, rows: DataFrame) -> Registry:
     registry are added; existing rows are left alone.
     """
 
-    def add(table: str, built: DataFrame) -> DataFrame:
-        keys = REGISTRY_KEYS[table]
-        old = reg.tables()[table]
-        new = built.join(old.select(*keys), keys, "left_anti").select(*REGISTRY_COLUMNS[table])
-        return old.select(*REGISTRY_COLUMNS[table]).unionByName(new)
-
-    return reg.replace(
-        commune=add("commune", build_communes(rows)),
-        ancienne_commune=add("ancienne_commune", build_former_communes(rows)),
-        commune_code_postal=add("commune_code_postal", build_postal_links(rows)),
-        voie=add("voie", build_streets(rows)),
-    )
+    tables = reg.tables()
+    needed = {
+        "commune": build_communes(rows),
+        "ancienne_commune": build_former_communes(rows),
+        "commune_code_postal": build_postal_links(rows),
+        "voie": build_streets(rows),
+    }
+    for table, built in needed.items():
+        new = built.join(tables[table].select(*REGISTRY_KEYS[table]), REGISTRY_KEYS[table], "left_anti").select(*REGISTRY_COLUMNS[table])
+        reg = reg.replace(**{table: tables[table].select(*REGISTRY_COLUMNS[table]).unionByName(new)}).touching(new, table)
+    return reg
 
 
 def apply_address_rows(reg: Registry, winners: DataFrame, outcome: DataFrame, at: Column) -> Registry:
@@ -139,9 +141,10 @@ def apply_address_rows(reg: Registry, winners: DataFrame, outcome: DataFrame, at
     ``outcome`` maps id to 'inserted', 'updated' or 'unchanged'; inserted rows get both
     dates, updated rows keep created_at and move updated_at, unchanged rows stay as is.
     """
-    changed = winners.join(outcome.where(F.col("outcome").isin("inserted", "updated")), "id", "inner")
-    old_dates = reg.adresse.select("id", F.col("created_at").alias("_old_created"))
-    new_rows = changed.join(old_dates, "id", "left").select(
+    real = winners.join(outcome.where(F.col("outcome").isin("inserted", "updated")), "id", "inner")
+    before = reg.adresse.select("id", F.col("created_at").alias("_old_created"), F.col("code_departement").alias("_left"))
+    changed = written(real.join(before, "id", "left"), "changed-addresses")
+    new_rows = changed.select(
         *[c for c in ADDRESS_COLUMNS if c not in ("created_at", "updated_at")],
         F.when(F.col("outcome") == "inserted", at).otherwise(F.col("_old_created")).alias("created_at"),
         at.alias("updated_at"),
@@ -151,8 +154,10 @@ def apply_address_rows(reg: Registry, winners: DataFrame, outcome: DataFrame, at
     links_kept = reg.adresse_parcelle.join(changed.select("id"), "id", "left_anti")
     links_new = changed.select("id", F.explode("cad_parcelles").alias("id_parcelle"), "code_departement")
     links = links_kept.select(*PARCEL_LINK_COLUMNS).unionByName(links_new.select(*PARCEL_LINK_COLUMNS))
-    with_parents = add_missing_parents(reg, changed.drop("outcome"))
-    return with_parents.replace(adresse=adresse, adresse_parcelle=links)
+    # An address can move to another department, which then differs as well as the one it left.
+    departments = changed.select(F.explode(F.array_compact(F.array("code_departement", "_left"))).alias("code_departement"))
+    with_parents = add_missing_parents(reg, changed.drop("outcome", "_old_created", "_left"))
+    return with_parents.replace(adresse=adresse, adresse_parcelle=links).touching(departments, "adresse", "adresse_parcelle")
 
 
 def upsert_changes(
@@ -295,6 +300,12 @@ def rename_address_street(
         F.coalesce("_target", _new_street_key(applied["code_insee"], F.col("new_nom_voie"))).alias("_target"),
         F.col("_target").isNull().alias("_create"),
     )
+    # A street created under this name earlier may have been renamed since; its key is taken.
+    taken = reg.voie.select(F.col("id_voie").alias("_taken"), F.coalesce("nom_voie", F.lit("")).alias("_taken_by"))
+    other = _new_street_key(F.col("code_insee"), F.concat("new_nom_voie", F.lit("|"), "_taken_by"))
+    targets = targets.join(taken, F.col("_target") == F.col("_taken"), "left").select(
+        "id", "code_insee", "new_nom_voie", F.when(F.col("_create") & F.col("_taken").isNotNull(), other).otherwise(F.col("_target")).alias("_target"), "_create"
+    )
     created = targets.where("_create").select(
         F.col("_target").alias("id_voie"),
         "code_insee",
@@ -317,7 +328,8 @@ def rename_address_street(
         ]
     )
     voie = reg.voie.select(*REGISTRY_COLUMNS["voie"]).unionByName(created)
-    return reg.replace(adresse=adresse, voie=voie), report
+    moved = targets.select(department_code("code_insee").alias("code_departement"))
+    return reg.replace(adresse=adresse, voie=voie).touching(moved, "adresse").touching(created, "voie"), report
 
 
 def rename_street(
@@ -366,7 +378,8 @@ def rename_street(
             for c in ADDRESS_COLUMNS
         ]
     )
-    return reg.replace(voie=voie, adresse=adresse), report
+    departments = applied.select(department_code(F.substring_index("id_voie", "_", 1)).alias("code_departement"))
+    return reg.replace(voie=voie, adresse=adresse).touching(departments, "voie", "adresse"), report
 
 
 def delete_incomplete(reg: Registry, fields: list[str] | None = None) -> tuple[Registry, DataFrame]:
@@ -379,7 +392,7 @@ def delete_incomplete(reg: Registry, fields: list[str] | None = None) -> tuple[R
     new_reg = reg.replace(
         adresse=reg.adresse.join(gone, "id", "left_anti"),
         adresse_parcelle=reg.adresse_parcelle.join(gone, "id", "left_anti"),
-    )
+    ).touching(removed.select(department_code("code_insee").alias("code_departement")), "adresse", "adresse_parcelle")
     return new_reg, removed
 
 
@@ -397,31 +410,55 @@ def late_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def reload_departments(
-    old_addresses: DataFrame, staged_new: DataFrame, at: dt.datetime | str = DEFAULT_CHANGE_TIME
-) -> DataFrame:
-    """Addresses after reloading the departments present in ``staged_new``.
+def reload_registry(
+    reg: Registry, staged_new: DataFrame, at: dt.datetime | str = DEFAULT_CHANGE_TIME
+) -> tuple[Registry, DataFrame]:
+    """(registry, rejected rows) after reloading the departments present in ``staged_new``.
 
-    Old addresses of other departments stay as they are, unless the new rows carry
-    their id (an address filed under the wrong department). Addresses of reloaded
-    departments are rebuilt from the new rows; an id that existed keeps created_at, and
-    keeps updated_at unless one of its columns changed. The reloaded departments form a
-    list bounded by the country's departments, so it is broadcast.
+    All six tables of those departments are built from the new rows alone; those of other
+    departments stay. An address elsewhere gives way, with its parcel links, when the new
+    rows carry its id (it was filed under the wrong department). An id that existed keeps
+    created_at, and keeps updated_at unless one of its columns changed. The reloaded
+    departments form a list bounded by the country's departments, so it is broadcast.
     """
     stamp = ts_literal(at)
-    departments = staged_new.where(F.col("code_departement").isNotNull()).select("code_departement").distinct()
-    rebuilt, _ = build_addresses(staged_new.where(F.col("code_departement").isNotNull()), at)
-    kept = old_addresses.join(F.broadcast(departments), "code_departement", "left_anti").join(
-        rebuilt.select("id"), "id", "left_anti"
-    )
+    rows = staged_new.where(F.col("code_departement").isNotNull())
+    departments = F.broadcast(written(rows.select("code_departement").distinct(), "departments"))
+    built, _ = normalize(rows, at)
+    ids = built.adresse.select("id")
     compared = [c for c in ADDRESS_COLUMNS if c not in ("id", "created_at", "updated_at")]
-    o = old_addresses.select("id", *compared, "created_at", "updated_at").alias("o")
-    n = rebuilt.alias("n")
-    j = n.join(o, F.col("n.id") == F.col("o.id"), "left")
-    same = _same(compared, "n", "o")
-    fresh = j.select(
-        *[F.col(f"n.{c}").alias(c) for c in ADDRESS_COLUMNS if c not in ("created_at", "updated_at")],
-        F.when(F.col("o.id").isNull(), stamp).otherwise(F.col("o.created_at")).alias("created_at"),
-        F.when(F.col("o.id").isNotNull() & same, F.col("o.updated_at")).otherwise(stamp).alias("updated_at"),
+    j = built.adresse.alias("n").join(reg.adresse.alias("o"), F.col("n.id") == F.col("o.id"), "left")
+    dates = {
+        "created_at": F.when(F.col("o.id").isNull(), stamp).otherwise(F.col("o.created_at")),
+        "updated_at": F.when(F.col("o.id").isNotNull() & _same(compared, "n", "o"), F.col("o.updated_at")).otherwise(stamp),
+    }
+    fresh = j.select(*(dates.get(c, F.col(f"n.{c}")).alias(c) for c in ADDRESS_COLUMNS))
+    new = built.tables() | {"adresse": fresh}
+    elsewhere = {table: old.join(departments, "code_departement", "left_anti") for table, old in reg.tables().items()}
+    moved = elsewhere["adresse"].join(ids, "id", "left_semi")
+    for table in ("adresse", "adresse_parcelle"):
+        elsewhere[table] = elsewhere[table].join(ids, "id", "left_anti")
+    tables = {t: elsewhere[t].select(*REGISTRY_COLUMNS[t]).unionByName(new[t].select(*REGISTRY_COLUMNS[t])) for t in new}
+    reloaded = reg.replace(**tables).touching(departments, *tables).touching(moved, "adresse", "adresse_parcelle")
+    return reloaded, rejected_rows(staged_new)
+
+
+def compare_registries(before: Registry, after: Registry, reloaded: DataFrame) -> DataFrame:
+    """Rows per table and department before and after a reload, and those that stayed as they were.
+
+    Dates do not count as a difference. ``reloaded`` has the code_departement of the
+    departments that were delivered.
+    """
+    parts = []
+    for table, old in before.tables().items():
+        columns = [c for c in REGISTRY_COLUMNS[table] if c not in ("created_at", "updated_at")]
+        sides = [df.select(*columns, F.lit(b).alias("b"), F.lit(a).alias("a")) for df, b, a in ((old, 1, 0), (after.tables()[table], 0, 1))]
+        rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
+        counts = rows.groupBy("code_departement").agg(
+            F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"), F.sum(F.least("b", "a")).alias("rows_kept")
+        )
+        parts.append(counts.select(F.lit(table).alias("table_name"), "*"))
+    delivered = F.broadcast(reloaded.select("code_departement", F.lit(True).alias("_reloaded")))
+    return reduce(DataFrame.unionByName, parts).join(delivered, "code_departement", "left").select(
+        "table_name", "code_departement", F.coalesce("_reloaded", F.lit(False)).alias("reloaded"), "rows_before", "rows_after", "rows_kept"
     )
-    return kept.select(*ADDRESS_COLUMNS).unionByName(fresh.select(*ADDRESS_COLUMNS))

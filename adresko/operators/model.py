@@ -23,11 +23,11 @@ from adresko.schema import (
     FORMER_COMMUNE_COLUMNS,
     PARCEL_LINK_COLUMNS,
     POSTAL_LINK_COLUMNS,
-    REGISTRY_COLUMNS,
     REGISTRY_KEYS,
     SOURCE_COLUMNS,
     STREET_COLUMNS,
 )
+from adresko.session import written
 
 DEFAULT_BUILD_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 TABLE_NAMES = list(REGISTRY_KEYS)
@@ -49,7 +49,11 @@ def most_frequent(c: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Registry:
-    """The six normalised tables."""
+    """The six normalised tables.
+
+    ``changed`` has rows of (table, code_departement of rows that differ) for the changes made
+    since the register was read, so that only those departments need to be written.
+    """
 
     commune: DataFrame
     ancienne_commune: DataFrame
@@ -57,12 +61,18 @@ class Registry:
     voie: DataFrame
     adresse: DataFrame
     adresse_parcelle: DataFrame
+    changed: tuple[tuple[str, DataFrame], ...] = ()
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 
     def replace(self, **tables: DataFrame) -> "Registry":
-        return Registry(**{**self.tables(), **tables})
+        return Registry(**{**self.tables(), **tables}, changed=self.changed)
+
+    def touching(self, departments: DataFrame, *tables: str) -> "Registry":
+        """The same register, with the departments in ``departments`` marked as changed in ``tables``."""
+        rows = departments.select("code_departement")
+        return Registry(**self.tables(), changed=(*self.changed, *((t, rows) for t in tables)))
 
 
 def build_communes(staged: DataFrame) -> DataFrame:
@@ -194,7 +204,7 @@ def build_parcel_links(staged: DataFrame) -> DataFrame:
 
 def normalize(staged: DataFrame, at: dt.datetime | str = DEFAULT_BUILD_TIME) -> tuple[Registry, DataFrame]:
     """The whole transform from staged rows to the six tables, plus rejected rows."""
-    winners = winning_rows(staged)
+    winners = written(winning_rows(staged), "winning-rows")
     reg = Registry(
         commune=build_communes(staged),
         ancienne_commune=build_former_communes(staged),
@@ -304,10 +314,6 @@ def roundtrip_diff(staged: DataFrame, flat: DataFrame) -> DataFrame:
     return lost.unionByName(added)
 
 
-def table_columns(name: str) -> list[str]:
-    return REGISTRY_COLUMNS[name]
-
-
 __all__ = [
     "ADDRESS_COLUMNS",
     "STREET_COLUMNS",

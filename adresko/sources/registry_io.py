@@ -1,14 +1,22 @@
-"""Storing and reopening the normalised register as partitioned Parquet tables.
+"""Storing and reopening the normalised register as versions of partitioned Parquet tables.
 
-Parquet files are immutable, and overwriting a path that the same plan reads fails
-halfway. A registry is therefore always written whole to a new folder, table by table,
-and a ``_published`` marker is written last: readers open only published folders, so a
-job that dies mid-write leaves nothing half-visible and can simply run again.
+A register lives in one root folder. Each version has a manifest that lists, per table, the
+folders holding its rows::
+
+    <root>/<table>/version=<name>/code_departement=<code>/   rows
+    <root>/versions/<name>/parts                             manifest, written last
+    <root>/versions/<name>/<extra>                           report, rejects and the like
+
+A change writes only the departments that it touches. For all others the new manifest
+names the files of earlier versions, so an edit costs as much as its departments, and every
+earlier version stays readable. Readers only see versions with a manifest: a job that dies
+midway leaves nothing half-visible and can simply run again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +25,7 @@ from pyspark.sql import types as T
 
 from adresko.operators.model import Registry
 from adresko.schema import REGISTRY_COLUMNS
+from adresko.sources.text_files import hadoop_path
 
 S, I, D, B, TS, L = T.StringType(), T.IntegerType(), T.DoubleType(), T.BooleanType(), T.TimestampType(), T.LongType()
 
@@ -53,10 +62,6 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> N
     out.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 _SORT = {
     "commune": ["code_insee"],
     "ancienne_commune": ["code_insee", "code_insee_ancienne_commune"],
@@ -66,33 +71,61 @@ _SORT = {
     "adresse_parcelle": ["id", "id_parcelle"],
 }
 
+_PARTS_SCHEMA = "table_name string, part string"
+
+
+def _folder(department: str | None) -> str:
+    """The name that Spark gives to a department's folder."""
+    return f"{PARTITION_COLUMN}={department or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _publish(spark: SparkSession, root: str, name: str, parts: dict[str, list[str]], extra: dict[str, DataFrame]) -> str:
+    path = f"{root}/versions/{name}"
+    for what, df in extra.items():
+        df.write.mode("errorifexists").parquet(f"{path}/{what}")
+    rows = [(table, part) for table, folders in parts.items() for part in folders]
+    spark.createDataFrame(rows, _PARTS_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/parts")
+    return path
 
-def write_registry(
-    reg: Registry, path: str, extra: dict[str, DataFrame] | None = None, partitioned: bool = True
-) -> str:
-    """Write the six tables (and any extra tables) under ``path``, then publish it.
 
-    ``partitioned=False`` writes each table as plain files sorted by its key, without
-    department folders: the cheaper layout for short-lived versions such as a stream's
-    state, which is read whole rather than looked up by department.
+def write_registry(reg: Registry, root: str, extra: dict[str, DataFrame] | None = None) -> str:
+    """Write all six tables as the first version under ``root``; returns the version's path."""
+    name = uuid.uuid4().hex
+    for table, df in reg.tables().items():
+        write_table(df.select(*REGISTRY_COLUMNS[table]), f"{root}/{table}/version={name}", _SORT[table])
+    return _publish(reg.commune.sparkSession, root, name, {t: [f"version={name}"] for t in REGISTRY_COLUMNS}, extra or {})
+
+
+def write_changes(reg: Registry, base: str, extra: dict[str, DataFrame] | None = None) -> str:
+    """Publish ``reg``, made from the version at ``base``, as a new version beside it.
+
+    Only the departments named by ``reg.changed`` are written. Their codes, one per
+    department of the country and table at most, come to the driver for the manifest.
     """
     spark = reg.commune.sparkSession
-    for name, df in reg.tables().items():
-        table = df.select(*REGISTRY_COLUMNS[name])
-        if partitioned:
-            write_table(table, f"{path}/{name}", _SORT[name])
-        else:
-            table.sortWithinPartitions(*_SORT[name]).write.mode("errorifexists").parquet(f"{path}/{name}")
-    for name, df in (extra or {}).items():
-        if partitioned and PARTITION_COLUMN in df.columns:
-            write_table(df, f"{path}/{name}")
-        else:
-            df.write.mode("errorifexists").parquet(f"{path}/{name}")
-    marker = spark.range(1).select(
-        F.lit(path).alias("path"), F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).alias("published_at")
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{path}/_published")
-    return path
+    root, name = base.rsplit("/versions/", 1)[0], uuid.uuid4().hex
+    touched: dict[str, set[str | None]] = {}
+    if reg.changed:
+        union = reduce(DataFrame.unionByName, (d.select(F.lit(t).alias("t"), PARTITION_COLUMN) for t, d in reg.changed))
+        for table, department in union.distinct().collect():
+            touched.setdefault(table, set()).add(department)
+    parts = read_parts(spark, base)
+    for table, departments in touched.items():
+        gone = {_folder(d) for d in departments}
+        parts[table] = [p for part in parts[table] for p in _department_parts(spark, f"{root}/{table}", part) if p.rsplit("/", 1)[1] not in gone]
+        inside = F.col(PARTITION_COLUMN).isin(sorted(d for d in departments if d is not None))
+        rows = reg.tables()[table].where(inside | F.col(PARTITION_COLUMN).isNull() if None in departments else inside)
+        write_table(rows.select(*REGISTRY_COLUMNS[table]), f"{root}/{table}/version={name}", _SORT[table])
+        parts[table].append(f"version={name}")
+    return _publish(spark, root, name, parts, extra or {})
+
+
+def _department_parts(spark: SparkSession, folder: str, part: str) -> list[str]:
+    """A version's folder as one part for each of its departments; a department's own stays as it is."""
+    if "/" in part:
+        return [part]
+    files, path = hadoop_path(spark, f"{folder}/{part}")
+    return [f"{part}/{s.getPath().getName()}" for s in files.listStatus(path) if s.isDirectory() and "=" in s.getPath().getName()]
 
 
 def is_missing(error: AnalysisException) -> bool:
@@ -100,18 +133,31 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
+def read_parts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The manifest of the version at ``path``: the folders of each table's rows."""
+    parts: dict[str, list[str]] = {table: [] for table in REGISTRY_COLUMNS}
     try:
-        spark.read.json(f"{path}/_published").limit(1).collect()
-        return True
+        rows = spark.read.schema(_PARTS_SCHEMA).parquet(f"{path}/parts").collect()
     except AnalysisException as error:
-        if is_missing(error):
-            return False
-        raise
+        if not is_missing(error):
+            raise
+        rows = []
+    if not rows:
+        raise FileNotFoundError(f"no published registry at {path}")
+    for table, part in rows:
+        parts[table].append(part)
+    return parts
+
+
+def _read_parts(spark: SparkSession, folder: str, parts: list[str], schema: T.StructType) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", folder).parquet(*(f"{folder}/{p}" for p in parts))
+    return rows.select(*schema.fieldNames())
 
 
 def read_registry(spark: SparkSession, path: str) -> Registry:
-    """Reopen a published registry with explicit schemas."""
-    if not is_published(spark, path):
-        raise FileNotFoundError(f"no published registry at {path}")
-    return Registry(**{name: read_table(spark, f"{path}/{name}", table_schema(name)) for name in REGISTRY_COLUMNS})
+    """Reopen a published version with explicit schemas."""
+    root = path.rsplit("/versions/", 1)[0]
+    parts = read_parts(spark, path)
+    return Registry(**{t: _read_parts(spark, f"{root}/{t}", parts[t], table_schema(t)) for t in REGISTRY_COLUMNS})

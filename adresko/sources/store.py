@@ -43,8 +43,13 @@ def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry(spark: SparkSession, data_dir: str) -> Registry:
     """The registry built from ``data_dir``'s address rows (stamped 2024-01-01), stored once."""
+    return read_registry(spark, registry_version(spark, data_dir))
+
+
+def registry_version(spark: SparkSession, data_dir: str) -> str:
+    """The path of that registry's version, from which changes start."""
     key = _key(spark, data_dir, "registry")
     if key not in _PATHS:
         reg, _ = normalize(staged_rows(spark, data_dir), DEFAULT_BUILD_TIME)
         _PATHS[key] = write_registry(reg, scratch_path(spark, "registry"))
-    return read_registry(spark, _PATHS[key])
+    return _PATHS[key]
