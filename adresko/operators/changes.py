@@ -90,7 +90,7 @@ def validate_changes(staged_changes: DataFrame, postal_ref: DataFrame, boxes: Da
     return out.select(*staged_changes.columns, "accepted", "reasons")
 
 
-def _latest_per_id(accepted: DataFrame, ts: str, seq: str) -> DataFrame:
+def latest_per_id(accepted: DataFrame, ts: str, seq: str) -> DataFrame:
     """The winning change of each id: greatest (ts, seq)."""
     cols = accepted.columns
     return (
@@ -175,7 +175,7 @@ def upsert_changes(
     """
     stamp = at if isinstance(at, Column) else ts_literal(at)
     accepted = validated.where(F.col("accepted"))
-    winners = _latest_per_id(accepted.drop("accepted", "reasons"), ts, seq)
+    winners = latest_per_id(accepted.drop("accepted", "reasons"), ts, seq)
     current = _flat_compare_view(reg).select("id", *ADDRESS_COMPARED_COLUMNS).alias("cur")
     w = winners.alias("new")
     compared = w.join(current, F.col("new.id") == F.col("cur.id"), "left").select(

@@ -1,103 +1,59 @@
-"""The change feed as a stream: validate and upsert each micro-batch, in arrival order.
+"""The change feed as a stream: validate each micro-batch and keep its winning changes.
 
-Change files are read with Structured Streaming's file source, one file per
-micro-batch, and each batch goes through ``foreachBatch`` to the same validation and
-upsert as the batch job. Per address, the stream remembers the (change_ts, change_seq)
-of the change it applied; a change only replaces it when greater, so late changes lose
-and replayed sequence numbers change nothing. The checkpoint records which files were
-processed; the versioned registry (see ``state``) makes a retried batch harmless.
+Change files are read with Structured Streaming's file source. Each micro-batch keeps the
+latest accepted change per address and the rejected ones with their reasons. Publishing
+takes the latest of all batches per address and applies it to the starting register with
+the same upsert as the batch job, as a new version. So late changes lose, replayed ones
+change nothing, and the register does not depend on how the feed was split.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adresko.operators import changes
-from adresko.operators.model import Registry, denormalize
+from adresko.operators.model import denormalize
 from adresko.operators.staging import stage_addresses
 from adresko.schema import SOURCE_COLUMNS
-from adresko.streaming import state
+from adresko.session import written
+from adresko.sources.registry_io import read_registry, write_changes
+from adresko.streaming.batches import FILE_AGE, all_batches, put_batch, run_batches
 
 CHANGE_SCHEMA = "change_seq long, change_ts timestamp, " + ", ".join(f"{c} string" for c in SOURCE_COLUMNS)
-LAST_CHANGE_SCHEMA = "id string, change_ts timestamp, change_seq long"
 
 
-def start_registry(spark: SparkSession, base: str, reg: Registry) -> None:
-    """Publish the starting registry as version 0 (no change applied yet)."""
-    empty = spark.createDataFrame([], LAST_CHANGE_SCHEMA)
-    state.publish_version(spark, base, 0, reg, empty)
-
-
-def apply_change_batch(
-    batch: DataFrame,
-    batch_id: int,
-    base: str,
-    postal_ref: DataFrame,
-    boxes: DataFrame,
-    at: dt.datetime | str = changes.DEFAULT_CHANGE_TIME,
-) -> None:
-    """Upsert one micro-batch onto the latest registry version and publish the next one."""
-    spark = batch.sparkSession
-    version = batch_id + 1
-    if state.committed_path(spark, base, version):
-        return
-    reg, last = state.read_version(spark, base, state.latest_version(spark, base), LAST_CHANGE_SCHEMA)
-    validated = changes.validate_changes(stage_addresses(changes.distinct_changes(batch)), postal_ref, boxes)
-    prev = last.select("id", F.struct("change_ts", "change_seq").alias("_applied"))
-    fresh = validated.join(prev, "id", "left").where(
-        F.col("_applied").isNull() | (F.struct("change_ts", "change_seq") > F.col("_applied"))
-    ).drop("_applied").persist(StorageLevel.MEMORY_AND_DISK)
-    new_reg, outcomes = changes.upsert_changes(reg, fresh, at)
-    won = outcomes.where(F.col("outcome").isin("inserted", "updated", "unchanged")).select(
-        "id", "change_ts", "change_seq"
-    )
-    new_last = last.join(won.select("id"), "id", "left_anti").unionByName(won)
-    try:
-        state.publish_version(spark, base, version, new_reg, new_last)
-    finally:
-        fresh.unpersist()
+def keep_changes(batch: DataFrame, batch_id: int, base: str, postal_ref: DataFrame, boxes: DataFrame) -> None:
+    """Store the winners and the rejected changes of one micro-batch."""
+    rows = written(changes.validate_changes(stage_addresses(changes.distinct_changes(batch)), postal_ref, boxes), "validated")
+    put_batch(rows.where(~F.col("accepted")), base, "rejects", batch_id)
+    put_batch(changes.latest_per_id(rows.where("accepted"), "change_ts", "change_seq"), base, "winners", batch_id)
 
 
 def start_change_feed(
-    spark: SparkSession,
-    source_dir: str,
-    base: str,
-    checkpoint: str,
-    postal_ref: DataFrame,
-    boxes: DataFrame,
-    at: dt.datetime | str = changes.DEFAULT_CHANGE_TIME,
+    spark: SparkSession, source_dir: str, base: str, checkpoint: str, postal_ref: DataFrame, boxes: DataFrame
 ) -> StreamingQuery:
-    """Process every change file present in ``source_dir`` that the checkpoint has not seen."""
-    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
-    return (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: apply_change_batch(df, bid, base, postal_ref, boxes, at)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def final_addresses(spark: SparkSession, base: str) -> DataFrame:
-    """The latest registry's addresses with the sequence number of their applied change."""
-    reg, last = state.read_version(spark, base, state.latest_version(spark, base), LAST_CHANGE_SCHEMA)
-    flat = denormalize(reg)
-    return flat.join(last.select("id", F.col("change_seq").alias("last_change_seq")), "id", "left").select(
-        "id",
-        "numero",
-        "rep",
-        "code_postal",
-        "code_insee",
-        "lon",
-        "lat",
-        "type_position",
-        "certification_commune",
-        "cad_parcelles",
-        "last_change_seq",
-    )
+    """Process every change file in ``source_dir`` that the checkpoint has not seen, oldest first."""
+    # An empty batch gives the tables their columns, also when no file ever comes.
+    keep_changes(spark.createDataFrame([], CHANGE_SCHEMA), -1, base, postal_ref, boxes)
+    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", FILE_AGE).parquet(source_dir)
+    return run_batches(stream, checkpoint, lambda df, n: keep_changes(df, n, base, postal_ref, boxes))
+
+
+def publish_changes(
+    spark: SparkSession, base: str, start: str, at: dt.datetime | str = changes.DEFAULT_CHANGE_TIME
+) -> str:
+    """Apply all changes received so far to the register version ``start``; the new version's path."""
+    winners = written(changes.latest_per_id(all_batches(spark, base, "winners"), "change_ts", "change_seq"), "winners")
+    reg, _ = changes.upsert_changes(read_registry(spark, start), winners, at)
+    return write_changes(reg, start, extra={"applied": winners.select("id", F.col("change_seq").alias("last_change_seq"))})
+
+
+def published_addresses(spark: SparkSession, version: str) -> DataFrame:
+    """The version's addresses with the sequence number of the change applied to each."""
+    applied = spark.read.parquet(f"{version}/applied")
+    columns = ["id", "numero", "rep", "code_postal", "code_insee", "lon", "lat", "type_position", "certification_commune", "cad_parcelles"]
+    return denormalize(read_registry(spark, version)).join(applied, "id", "left").select(*columns, "last_change_seq")
