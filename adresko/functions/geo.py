@@ -14,6 +14,8 @@ LAMBERT93_X0 = 700000.0
 LAMBERT93_Y0 = 12655612.049876
 LAMBERT93_LON0 = 3.0
 
+EARTH_RADIUS_M = 6371000.0
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,3 +52,10 @@ def is_finite(c: Column | str) -> Column:
     """True for a non-NULL double that is neither NaN nor infinite."""
     v = _col(c)
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
+
+
+def great_circle_m(lon1: Column | str, lat1: Column | str, lon2: Column | str, lat2: Column | str) -> Column:
+    """Great-circle distance in metres on a sphere (haversine formula)."""
+    a, b = F.radians(_col(lat1)), F.radians(_col(lat2))
+    h = F.sin((b - a) / 2) ** 2 + F.cos(a) * F.cos(b) * F.sin(F.radians(_col(lon2) - _col(lon1)) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), h)))

@@ -183,6 +183,18 @@ def street_type_of_folded(folded: Column | str) -> Column:
     )
 
 
+def full_street_name(folded: Column | str) -> Column:
+    """A folded street name with the abbreviation of its leading type, if any, written in full."""
+    f = _col(folded)
+    mapping = F.create_map(*[F.lit(x) for kv in sorted(street_type_lookup().items()) for x in kv])
+    name = f
+    for n in range(1, _max_words() + 1):  # a longer match, applied later, wins
+        prefix = F.regexp_extract(f, "^([^ ]+" + "( [^ ]+)" * (n - 1) + ")( |$)", 1)
+        full = F.try_element_at(mapping, prefix)
+        name = F.when(full.isNotNull(), F.concat(full, F.substring(f, F.length(prefix) + 1, F.length(f)))).otherwise(name)
+    return name
+
+
 def street_type(nom_voie: Column | str) -> Column:
     """Street type of a street name (folded first)."""
     return street_type_of_folded(fold_text(nom_voie))

@@ -18,7 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresko.operators import analytics, changes, model, profiling, quality
+from adresko.functions.geo import gps_valid
+from adresko.operators import analytics, changes, geocoding, model, profiling, quality
 from adresko.operators.staging import classify_street_types as _classify
 from adresko.operators.staging import stage_addresses as _stage
 from adresko.plans import layout
@@ -211,6 +212,10 @@ def postal_pair_coverage(spark: SparkSession, d: str) -> DataFrame:
     return analytics.postal_pair_coverage(_staged(spark, d), read_table(spark, d, "postal_ref"))
 
 
+def multi_commune_postal_codes(spark: SparkSession, d: str) -> DataFrame:
+    return analytics.multi_commune_postal_codes(read_table(spark, d, "postal_ref"), _registry(spark, d).adresse)
+
+
 def parcel_address_groups(spark: SparkSession, d: str) -> DataFrame:
     return parcel_groups(_registry(spark, d).adresse_parcelle)
 
@@ -283,6 +288,30 @@ def deduplicate_addresses(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def misplaced_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """Addresses more than two kilometres from the middle of their street."""
+    return quality.misplaced_addresses(_registry(spark, d).adresse)
+
+
+# Geocoding
+
+
+def _distinct_changes(spark: SparkSession, d: str) -> DataFrame:
+    return _stage(changes.distinct_changes(read_table(spark, d, "address_changes")))
+
+
+def reverse_geocode(spark: SparkSession, d: str) -> DataFrame:
+    """The register's address nearest to each valid point of the change batch, within a kilometre."""
+    points = _distinct_changes(spark, d).where(gps_valid("lon", "lat")).select("change_seq", "lon", "lat")
+    found = geocoding.nearest_addresses(points, _registry(spark, d).adresse)
+    return found.select("change_seq", "lon", "lat", "id", "distance_m")
+
+
+def geocode_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """Find the register's address, street or commune for each address text of the change batch."""
+    return geocoding.geocode(_distinct_changes(spark, d), _flat(spark, d), "change_seq")
+
+
 # Profiling
 
 
@@ -383,6 +412,11 @@ def stamp_changes(spark: SparkSession, d: str) -> DataFrame:
     return changes.stamp_changes(old, new, AT1)
 
 
+def address_history(spark: SparkSession, d: str) -> DataFrame:
+    """Every accepted change of the batch as a version of its address."""
+    return changes.address_history(_flat(spark, d), _validated(spark, d))
+
+
 def late_changes(spark: SparkSession, d: str) -> DataFrame:
     return changes.late_changes(read_table(spark, d, "address_changes"))
 

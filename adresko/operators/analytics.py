@@ -330,3 +330,17 @@ def postal_pair_coverage(staged: DataFrame, postal_ref: DataFrame) -> DataFrame:
         .otherwise(F.lit("unknown"))
     )
     return both.select(*keys, status.alias("status"), F.coalesce("address_rows_count", F.lit(0)).alias("address_rows_count"))
+
+
+def multi_commune_postal_codes(postal_ref: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Official postal codes of two or more communes, with each commune's addresses under the code.
+
+    Pairs found only among the addresses are errors and make no code shared.
+    """
+    keys = ["code_postal", "code_insee"]
+    pairs = postal_ref.groupBy(*keys).agg(F.min("nom_commune").alias("nom_commune"))
+    shared = pairs.groupBy("code_postal").agg(_count().alias("communes")).where("communes >= 2")
+    counts = addresses.groupBy(*keys).agg(_count().alias("addresses"))
+    return pairs.join(shared, "code_postal").join(counts, keys, "left").select(
+        *keys, "nom_commune", "communes", F.coalesce("addresses", F.lit(0)).alias("addresses")
+    )

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresko.functions.geo import gps_reason, is_finite, to_lambert93
+from adresko.functions.geo import gps_reason, gps_valid, great_circle_m, is_finite, to_lambert93
 from adresko.functions.text import fold_text, parse_address_id
 from adresko.operators.analytics import DUPLICATE_KEY
 from adresko.plans.ordering import rank_within_groups
 from adresko.schema import ESSENTIAL_FIELDS, SOURCE_COLUMNS
+from adresko.session import written
 
 
 def invalid_coordinates(staged: DataFrame) -> DataFrame:
@@ -121,6 +122,31 @@ def outside_department(staged: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def _middle(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, median of value): the mean of the two middle values if their number is even.
+
+    Values are ranked by a range-partitioned sort, so no group is gathered in one task.
+    """
+    ranked = rank_within_groups(rows.select(group, value, "located_addresses"), [group], [F.col(value).asc()], "_rank")
+    n = F.col("located_addresses")
+    middle = F.col("_rank").between(F.floor((n + 1) / 2), F.ceil((n + 1) / 2))
+    return ranked.where(middle).groupBy(group).agg(F.avg(value).alias(f"_mid_{value}"))
+
+
+def misplaced_addresses(addresses: DataFrame, max_distance_m: float = 2000.0) -> DataFrame:
+    """Addresses lying farther than ``max_distance_m`` from the centre of their street.
+
+    The centre is the median longitude and latitude of the street's located addresses, so a
+    few wrong points do not move it. Streets with fewer than three are not judged.
+    """
+    located = addresses.where(F.col("id_voie").isNotNull() & gps_valid("lon", "lat")).select("id", "id_voie", "code_insee", "lon", "lat")
+    sizes = located.groupBy("id_voie").agg(F.count(F.lit(1)).alias("located_addresses")).where("located_addresses >= 3")
+    rows = written(located.join(sizes, "id_voie"), "located-addresses")
+    placed = rows.join(_middle(rows, "id_voie", "lon"), "id_voie").join(_middle(rows, "id_voie", "lat"), "id_voie")
+    far = placed.withColumn("distance_m", great_circle_m("lon", "lat", "_mid_lon", "_mid_lat")).where(F.col("distance_m") > max_distance_m)
+    return far.select("id", "id_voie", "code_insee", "located_addresses", "distance_m")
+
+
 def suspect_postal_codes(staged: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Rows whose postal code is rare within their commune (no lookup needed).
 
@@ -152,21 +178,6 @@ def incomplete_condition() -> Column:
     return c
 
 
-def duplicate_rows(staged: DataFrame) -> DataFrame:
-    """Rows belonging to an exact-duplicate group (NULL keys equal)."""
-    groups = (
-        staged.groupBy(*DUPLICATE_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select(*[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY])
-    )
-    cond = None
-    for c in DUPLICATE_KEY:
-        e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = e if cond is None else cond & e
-    return staged.join(groups, cond, "left_semi")
-
-
 def address_anomalies(staged: DataFrame, postal_ref: DataFrame, boxes: DataFrame) -> DataFrame:
     """Every (id, reason) found by the checks, with the row's commune and department.
 
