@@ -48,6 +48,21 @@ def to_lambert93(lon: Column | str, lat: Column | str) -> Column:
     )
 
 
+def from_lambert93(x: Column | str, y: Column | str) -> Column:
+    """Struct (lon, lat): the GPS point in degrees of Lambert-93 metres.
+
+    The latitude has no closed form. Each step of its fixed point leaves less than a
+    hundredth of the error, so eight steps reach the precision of a double.
+    """
+    east, south = _col(x) - F.lit(LAMBERT93_X0), F.lit(LAMBERT93_Y0) - _col(y)
+    isometric = -F.log(F.hypot(east, south) / F.lit(LAMBERT93_C)) / F.lit(LAMBERT93_N)
+    s = F.tanh(isometric)
+    for _ in range(8):
+        s = F.tanh(isometric + F.lit(LAMBERT93_E) * F.atanh(F.lit(LAMBERT93_E) * s))
+    lon = F.degrees(F.atan2(east, south)) / F.lit(LAMBERT93_N) + F.lit(LAMBERT93_LON0)
+    return F.struct(lon.alias("lon"), F.degrees(F.asin(s)).alias("lat"))
+
+
 def is_finite(c: Column | str) -> Column:
     """True for a non-NULL double that is neither NaN nor infinite."""
     v = _col(c)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresko.functions.geo import gps_valid
-from adresko.operators import analytics, changes, geocoding, model, profiling, quality
+from adresko.operators import analytics, changes, geocoding, model, profiling, quality, repairs
 from adresko.operators.staging import classify_street_types as _classify
 from adresko.operators.staging import stage_addresses as _stage
 from adresko.plans import layout
@@ -404,6 +404,13 @@ def delete_incomplete_addresses(spark: SparkSession, d: str) -> DataFrame:
     return _publish(spark, d, new_reg, removed)
 
 
+def repair_addresses(spark: SparkSession, d: str) -> DataFrame:
+    """Correct what the data can settle in the register; one row per corrected address."""
+    lookups = read_table(spark, d, "postal_ref"), read_table(spark, d, "department_boxes")
+    reg, report = repairs.repair_addresses(_registry(spark, d), *lookups, AT1)
+    return _publish(spark, d, reg, report)
+
+
 def stamp_changes(spark: SparkSession, d: str) -> DataFrame:
     reg = _registry(spark, d)
     old = changes.addresses_with_parcels(reg)

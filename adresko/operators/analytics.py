@@ -151,17 +151,18 @@ def commune_address_order() -> list:
     ]
 
 
+def addresses_of_commune(flat: DataFrame, code_insee: str) -> DataFrame:
+    """A commune's addresses, by a filter that the row-group statistics of a clustered table can use."""
+    return flat.where(F.col("code_insee") == F.lit(code_insee)).select("id", "numero", "rep", "nom_voie", "code_postal")
+
+
 def commune_addresses(flat: DataFrame, code_insee: str) -> DataFrame:
     """A commune's addresses by house number, suffix, street and id, with their position.
 
-    The filter is on the commune code, which sits in the row-group statistics of a
-    clustered address table; positions come from a range-partitioned sort, so a very
-    large commune is numbered by many tasks.
+    Positions come from a range-partitioned sort, so a very large commune is numbered by
+    many tasks.
     """
-    rows = flat.where(F.col("code_insee") == F.lit(code_insee)).select(
-        "id", "numero", "rep", "nom_voie", "code_postal"
-    )
-    ranked = rank_within_groups(rows, [], commune_address_order(), "position")
+    ranked = rank_within_groups(addresses_of_commune(flat, code_insee), [], commune_address_order(), "position")
     return ranked.select("position", "id", "numero", "rep", "nom_voie", "code_postal")
 
 

@@ -47,7 +47,7 @@ def test_commune_filter_reaches_the_address_scan(spark, small_dir):
     from adresko.sources import store
 
     flat = denormalize(store.registry(spark, small_dir))
-    text = plan_text(analytics.commune_addresses(flat, "01002"))
+    text = plan_text(analytics.addresses_of_commune(flat, "01002"))
     assert "EqualTo(code_insee,01002)" in text
 
 
