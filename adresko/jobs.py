@@ -31,6 +31,7 @@ from adresko.sources import store
 from adresko.sources.registry_io import read_registry, write_changes, write_registry
 from adresko.sources.sampling import sample_by_id
 from adresko.sources.tables import read_table
+from adresko.sources.text_files import read_lines
 
 AT0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 AT1 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,8 +49,9 @@ def _registry(spark: SparkSession, d: str) -> model.Registry:
     return store.registry(spark, d)
 
 
-def _flat(spark: SparkSession, d: str) -> DataFrame:
-    return model.denormalize(_registry(spark, d))
+def _flat(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """The flat registry, or these columns of it without the joins that others need."""
+    return model.denormalize(_registry(spark, d), list(columns) or None)
 
 
 def _validated(spark: SparkSession, d: str) -> DataFrame:
@@ -126,11 +128,11 @@ def integrity_violations(spark: SparkSession, d: str) -> DataFrame:
 
 
 def count_by_commune_and_type(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.count_by_commune_and_type(_flat(spark, d))
+    return analytics.count_by_commune_and_type(_flat(spark, d, "code_insee", "nom_commune", "type_voie"))
 
 
 def count_subtotals(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.count_subtotals(_flat(spark, d))
+    return analytics.count_subtotals(_flat(spark, d, "code_insee", "type_voie"))
 
 
 def distinct_communes(spark: SparkSession, d: str) -> DataFrame:
@@ -146,7 +148,7 @@ def high_volume_postal_codes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def average_addresses(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.average_addresses(_flat(spark, d))
+    return analytics.average_addresses(_flat(spark, d, "code_insee", "type_voie"))
 
 
 def essential_completeness(spark: SparkSession, d: str) -> DataFrame:
@@ -165,13 +167,13 @@ def largest_commune(flat: DataFrame) -> str | None:
 
 def commune_addresses(spark: SparkSession, d: str) -> DataFrame:
     """Addresses of the largest commune of the data, in house-number order."""
-    flat = _flat(spark, d)
+    flat = _flat(spark, d, "id", "code_insee", "nom_commune", "numero", "rep", "nom_voie", "code_postal")
     code = largest_commune(flat)
     return analytics.commune_addresses(flat, code or "")
 
 
 def top_communes(spark: SparkSession, d: str) -> DataFrame:
-    return analytics.top_communes(_flat(spark, d), 10)
+    return analytics.top_communes(_flat(spark, d, "code_insee", "nom_commune"), 10)
 
 
 def search_street_keyword(spark: SparkSession, d: str) -> DataFrame:
@@ -309,7 +311,7 @@ def reverse_geocode(spark: SparkSession, d: str) -> DataFrame:
 
 def geocode_addresses(spark: SparkSession, d: str) -> DataFrame:
     """Find the register's address, street or commune for each address text of the change batch."""
-    return geocoding.geocode(_distinct_changes(spark, d), _flat(spark, d), "change_seq")
+    return geocoding.geocode(_distinct_changes(spark, d), _flat(spark, d, *geocoding.SEARCHED), "change_seq")
 
 
 # Profiling
@@ -468,6 +470,13 @@ def _reload(spark: SparkSession, d: str) -> tuple[model.Registry, DataFrame]:
     return read_registry(spark, path), staged.where(F.col("code_departement").isNotNull()).select("code_departement").distinct()
 
 
+def export_department_files(spark: SparkSession, d: str) -> DataFrame:
+    """Write the register as one real CSV file per department; their lines, read back."""
+    folder = scratch_path(spark, "export")
+    files.export_folder(_flat(spark, d), folder)
+    return read_lines(spark, folder).select("file_name", "line_no", "line")
+
+
 def reload_registry(spark: SparkSession, d: str) -> DataFrame:
     """Reload all six tables for the departments of the newer files; what that changed where."""
     after, departments = _reload(spark, d)

@@ -21,6 +21,8 @@ from adresko.session import written
 TIE_M = 0.01
 #: Parts of the greatest distance within which a nearest address is looked for, one after the other.
 SEARCH_STEPS = (64, 8, 1)
+#: The columns of the flat registry that ``geocode`` reads.
+SEARCHED = ("id", "id_voie", "code_insee", "lon", "lat", "numero", "rep", "nom_voie", "code_postal", "nom_commune")
 
 
 def _columns_in_row(row: Column, height: float, reach: float) -> Column:

@@ -221,27 +221,28 @@ def parcels_per_address(links: DataFrame) -> DataFrame:
     return links.groupBy("id").agg(F.array_sort(F.collect_list("id_parcelle")).alias("cad_parcelles"))
 
 
-def denormalize(reg: Registry) -> DataFrame:
+def denormalize(reg: Registry, columns: list[str] | None = None) -> DataFrame:
     """Flat addresses rebuilt from the six tables, one row per address.
 
-    The commune-level tables are small and become broadcasts when adaptive execution
-    measures them under the broadcast threshold; streets and parcels join on their keys.
+    With ``columns``, only the tables that hold one of them are joined. The commune-level
+    tables are small and become broadcasts when adaptive execution measures them under the
+    broadcast threshold; streets and parcels join on their keys.
     """
-    a = reg.adresse.alias("a")
-    streets = reg.voie.select("id_voie", "id_fantoir", "nom_voie", "nom_afnor", "type_voie", "source_nom_voie")
-    communes = reg.commune.select("code_insee", "nom_commune")
-    postal = reg.commune_code_postal.select("code_insee", "code_postal", "libelle_acheminement")
-    former = reg.ancienne_commune.select("code_insee", "code_insee_ancienne_commune", "nom_ancienne_commune")
-    parcels = parcels_per_address(reg.adresse_parcelle)
-    flat = (
-        a.join(streets, "id_voie", "left")
-        .join(communes, "code_insee", "left")
-        .join(postal, ["code_insee", "code_postal"], "left")
-        .join(former, ["code_insee", "code_insee_ancienne_commune"], "left")
-        .join(parcels, "id", "left")
-        .withColumn("cad_parcelles", F.coalesce("cad_parcelles", F.array().cast("array<string>")))
-    )
-    return flat.select(*FLAT_COLUMNS)
+    wanted = columns or FLAT_COLUMNS
+    flat = reg.adresse
+    parents = [
+        (reg.voie, ["id_voie"], ["id_fantoir", "nom_voie", "nom_afnor", "type_voie", "source_nom_voie"]),
+        (reg.commune, ["code_insee"], ["nom_commune"]),
+        (reg.commune_code_postal, ["code_insee", "code_postal"], ["libelle_acheminement"]),
+        (reg.ancienne_commune, ["code_insee", "code_insee_ancienne_commune"], ["nom_ancienne_commune"]),
+    ]
+    for table, keys, held in parents:
+        if needed := [c for c in held if c in wanted]:
+            flat = flat.join(table.select(*keys, *needed), keys, "left")
+    if "cad_parcelles" in wanted:
+        flat = flat.join(parcels_per_address(reg.adresse_parcelle), "id", "left")
+        flat = flat.withColumn("cad_parcelles", F.coalesce("cad_parcelles", F.array().cast("array<string>")))
+    return flat.select(*wanted)
 
 
 def _key_text(cols: list[str]) -> Column:
