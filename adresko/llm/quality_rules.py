@@ -116,16 +116,22 @@ def learn_fences(measured: DataFrame) -> DataFrame:
     return pools.join(fences, "pool", "left").select(F.col("l").alias("lang"), F.col("s").alias("source"), "fences")
 
 
+#: What ``judge_texts`` adds to each row.
+JUDGED = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def judge_texts(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` without its text, with its counts, base_failed and kept.
 
-    ``docs`` has text, lang and source; other columns are passed on. A text fails the base
+    ``docs`` has text, lang and source; other columns are passed on, but for those named
+    like one of the results, which give way. A text fails the base
     rules with fewer than 50 words or more than half of its words repeated; so null, empty
     and blank texts fail. One that passes is kept unless a measure lies outside the fences
     of its language and source. Repeated rows are judged one by one. An empty table gives
     an empty result.
     """
-    measured = written(measure_texts(docs), "measures")
+    others = F.struct(*(c for c in docs.columns if c not in ("text", *JUDGED)))
+    measured = written(measure_texts(docs.select("text", "lang", "source", others.alias("others"))), "measures")
     fences = learn_fences(measured).select(F.col("lang").alias("l"), F.col("source").alias("s"), "fences")
     unusual = F.lit(False)
     for name, value in measures().items():
@@ -133,4 +139,4 @@ def judge_texts(docs: DataFrame) -> DataFrame:
         unusual = unusual | F.coalesce((value < usual["low"]) | (value > usual["high"]), F.lit(False))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     joined = measured.join(fences, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-    return joined.select(*measured.columns, base_failed.alias("base_failed"), (~base_failed & ~unusual).alias("kept"))
+    return joined.select("others.*", *JUDGED[:-2], base_failed.alias("base_failed"), (~base_failed & ~unusual).alias("kept"))

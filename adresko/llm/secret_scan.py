@@ -69,7 +69,8 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     A span is a struct of start, kind, end (code points, end exclusive), owners and
     repositories (distinct ones whose texts hold the value) and live: true if fewer than
-    ``EXAMPLE_OWNERS`` owners hold it. A null text is empty. A null repository or owner
+    ``EXAMPLE_OWNERS`` owners hold it. Copies of one text are no further evidence, whoever
+    has them: each distinct text counts for the smallest of its owners alone. A null text is empty. A null repository or owner
     does not count towards the distinct ones. Rows that share a doc_id stay apart. Other
     columns are not read.
     """
@@ -79,13 +80,14 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
             found = [find_spans(t or "") for t in frame.pop("text")]
             yield frame.assign(spans=[[dict(zip(("start", "rank", "end", "value"), s, strict=True)) for s in f] for f in found])
 
-    rows = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), "text")
+    rows = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), F.xxhash64("text").alias("copy"), "text")
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    found = rows.mapInPandas(scan, f"doc_id {kinds['doc_id']}, repository {kinds['repository']}, owner {kinds['owner']}, spans {_SPANS}")
+    found = rows.mapInPandas(scan, f"doc_id {kinds['doc_id']}, repository {kinds['repository']}, owner {kinds['owner']}, copy long, spans {_SPANS}")
     found = written(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    spans = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
+    spans = found.select("row", "repository", "owner", "copy", F.explode("spans").alias("span"))
     # Distinct holders are counted in steps, so a value in very many documents is merged early.
-    owners = spans.groupBy("span.value", "owner").agg(F.count_distinct("repository").alias("repositories"))
+    texts = spans.groupBy("span.value", "copy").agg(F.min("owner").alias("owner"), F.min("repository").alias("repository"))
+    owners = texts.groupBy("value", "owner").agg(F.count_distinct("repository").alias("repositories"))
     values = owners.groupBy("value").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
     kind = F.element_at(F.array(*map(F.lit, KINDS)), F.col("span.rank") + 1)
     judged = (
