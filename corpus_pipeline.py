@@ -19,29 +19,46 @@ from adresko.llm.token_files import read_token_shards, write_token_shards
 from adresko.session import scratch_path, written
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with row_key, a hash of all their columns.
+
+    Decisions are joined back on it. So rows with a null doc_id take part, different texts
+    under one doc_id are told apart, and equal rows share their fate.
+    """
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *map(F.isnull, docs.columns)))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    kept = judge_texts(docs.select("doc_id", "lang", "source", "text")).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    keyed = _with_key(docs)
+    kept = judge_texts(keyed.select("row_key", "lang", "source", "text")).where("kept").select("row_key")
+    return keyed.join(kept.distinct(), "row_key", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its shingles, the one with the smallest id."""
-    kept = link_near_duplicates(docs, min_percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group that shares 80% of its shingles, the one with the smallest doc_id."""
+    keyed = _with_key(docs)
+    groups = link_near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), min_percent=80)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = keyed.select("doc_id", "row_key").join(groups, "row_key").groupBy("component_id").agg(smallest.alias("first"))
+    return keyed.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    leaked = find_leaks(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(leaked.distinct(), "doc_id", "left_anti")
+    keyed = _with_key(docs)
+    leaked = find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark).where("n_hit > 0").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaked.distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    keyed = _with_key(docs)
+    copies = mix_sources(keyed.select(F.col("row_key").alias("doc_id"), "text", "source")).where("copies > 0")
+    copies = copies.select(F.col("doc_id").alias("row_key"), "copies").dropDuplicates(["row_key"])
+    return keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
