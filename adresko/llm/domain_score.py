@@ -10,11 +10,15 @@ pairs, which grows with the corpus. The hash range is dealt into parts. Scoring
 documents in blocks: the distinct words and pairs of a block are looked up part by part,
 and their counts go back to the block. A word pair that every document has is thus one
 entry of each block, not a key that gathers all documents.
+
+Counting, looking up and scoring each go in rounds over a share of the parts or blocks.
+Texts are split into words again in each round, so that only a share of all entries is on
+disk at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,10 +32,12 @@ from pyspark.sql import functions as F
 from adresko.llm.byte_text import hash_spans, lower_ascii, mix, slices, text_bytes, word_spans
 from adresko.session import passing_steps, written
 
+Step = Callable[[DataFrame, str], DataFrame]
+
 #: Parts of the hash range, for words and again for pairs. One task holds the entries of a part at a time.
 PARTS = 1 << 10
-#: Parts are looked up in this many rounds, so that only a share of all entries is on disk at once.
-ROUNDS = 2
+#: Rounds of each step; a power of two below PARTS.
+ROUNDS = 4
 #: Entries of a part in one row of the stored counts.
 ROW_ENTRIES = 1 << 20
 #: Weights of word pairs, single words and the even spread in a word's probability.
@@ -53,6 +59,11 @@ def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return words, mix(before * np.uint64(0x9E3779B97F4A7C15) + mix(words)), follows, first
 
 
+def _due(hashes: np.ndarray, turn: int) -> np.ndarray:
+    """The hashes whose part has its turn in this round."""
+    return (hashes // np.uint64((1 << 64) // PARTS)) % np.uint64(ROUNDS) == turn
+
+
 def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
     """Consecutive runs of ``values`` as lists; ``ends`` begins with 0."""
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
@@ -74,24 +85,30 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Models:
-    """Counts of both models by part, their words in all (target, background) and the distinct words."""
+    """Counts of both models for the parts of each round, their words in all (target, background) and the distinct words."""
 
-    counts: DataFrame
+    counts: tuple[DataFrame, ...]
     amounts: tuple[int, int]
     vocabulary: int
 
 
-def train_models(docs: DataFrame, is_target: str = "is_target") -> Models:
-    """Count words and pairs over all of ``docs`` (text and a boolean column)."""
+def train_models(docs: DataFrame) -> Models:
+    """Count words and pairs over all of ``docs`` (text and a boolean is_target; null counts as false)."""
+    with passing_steps(docs.sparkSession) as step:
+        return _train(step(docs.select("text", "is_target"), "texts"), written)
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train(texts: DataFrame, step: Step) -> Models:
+    """The models of a stored table; ``step`` stores their counts."""
+
+    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
                 words, pairs, follows, first = _entries(rows.column("text"))
                 chosen = np.repeat(rows.column("is_target").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-                for part, hashes, wanted in ((0, words, chosen), (PARTS, pairs[follows], chosen[follows])):
-                    found, background = np.unique(hashes, return_counts=True)
-                    some, times = np.unique(hashes[wanted], return_counts=True)
+                for part, hashes, here in ((0, words, _due(words, turn)), (PARTS, pairs, _due(pairs, turn) & follows)):
+                    found, background = np.unique(hashes[here], return_counts=True)
+                    some, times = np.unique(hashes[here & chosen], return_counts=True)
                     target = np.zeros(len(found), np.int64)
                     target[np.searchsorted(found, some)] = times
                     yield _dealt(part, found, target=target, background=background)
@@ -105,11 +122,15 @@ def train_models(docs: DataFrame, is_target: str = "is_target") -> Models:
         sums = {c: _lists(ends, np.add.reduceat(_flat(table, c)[order], starts)) for c in ("target", "background")}
         return pa.table({"part": pa.array([key[0].as_py()] * (len(ends) - 1), pa.int32()), "hashes": _lists(ends, hashes[starts]), **sums})
 
-    rows = docs.select("text", F.coalesce(F.col(is_target), F.lit(False)).alias("is_target"))
-    counts = written(rows.mapInArrow(count, _COUNTS).groupBy("part").applyInArrow(add_up, _COUNTS), "word-counts")
+    rows = texts.select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    counts = []
+    for turn in range(ROUNDS):
+        found = rows.mapInArrow(lambda batches, turn=turn: count(turn, batches), _COUNTS)
+        counts.append(step(found.groupBy("part").applyInArrow(add_up, _COUNTS), "word-counts"))
     total = [F.sum(F.aggregate(c, F.lit(0).cast("long"), lambda a, b: a + b)) for c in ("target", "background")]
-    target, background, vocabulary = counts.where(F.col("part") < PARTS).agg(*total, F.sum(F.size("hashes"))).first()
-    return Models(counts, (target or 0, background or 0), vocabulary or 0)
+    words = reduce(DataFrame.unionByName, counts).where(F.col("part") < PARTS)
+    target, background, vocabulary = words.agg(*total, F.sum(F.size("hashes"))).first()
+    return Models(tuple(counts), (target or 0, background or 0), vocabulary or 0)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -140,21 +161,38 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     A text without words, null included, has null losses and a null score. Rows that share
     a doc_id are scored one by one; other columns are not read.
     """
+    with passing_steps(docs.sparkSession) as step:
+        return _score(step(docs.select("doc_id", "text"), "texts"), models, step)
+
+
+def score_by_target(docs: DataFrame) -> DataFrame:
+    """The scores of ``docs`` under models that learn from the same documents.
+
+    As ``train_models`` and then ``score_documents``, but the texts are stored only once and
+    the models are not kept.
+    """
+    with passing_steps(docs.sparkSession) as step:
+        texts = step(docs.select("doc_id", "text", "is_target"), "texts")
+        return _score(texts.select("doc_id", "text"), _train(texts, step), step)
+
+
+def _score(texts: DataFrame, models: Models, step: Step) -> DataFrame:
+    """The scores of a stored table of doc_id and text; ``step`` stores what only this needs."""
     amounts, even = models.amounts, EVEN_WEIGHT / (models.vocabulary + 1)  # one more for all unknown words
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
 
     def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _blocks(batches):
             words, pairs, follows, _ = _entries(rows.column("text"))
-            for part, hashes in ((0, words), (PARTS, pairs[follows])):
+            for part, hashes in ((0, words[_due(words, turn)]), (PARTS, pairs[_due(pairs, turn) & follows])):
                 asked = _dealt(part, np.unique(hashes))
-                asked = asked.filter(pa.array(asked.column("part").to_numpy() % ROUNDS == turn))
                 yield asked.append_column("block", pa.array(np.full(len(asked), block)))
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in _blocks(batches):
-            yield rows.append_column("block", pa.array(np.full(len(rows), block)))
+            if (block + (block >> 32)) % ROUNDS == turn:
+                yield rows.append_column("block", pa.array(np.full(len(rows), block)))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         rows = texts.combine_chunks()
@@ -181,14 +219,15 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
         values = [pa.array(m, mask=none) for m in (*means, means[0] - means[1])]
         return pa.table([rows.column("doc_id"), pa.array(size), *values], ["doc_id", "n_words", "target_loss", "background_loss", "score"])
 
-    with passing_steps(docs.sparkSession) as step:
-        texts = step(docs.select("doc_id", "text"), "texts")
-        answers = []
-        for turn in range(ROUNDS):
-            asked = texts.mapInArrow(lambda batches, turn=turn: ask(turn, batches), "part int, hashes array<long>, block long")
-            counts = models.counts.where(F.col("part") % ROUNDS == turn)
-            found = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_look_up, "block long, part int, target array<long>, background array<long>")
-            answers.append(step(found, "counts-of-blocks"))
-        numbered = texts.mapInArrow(number, f"doc_id {kind}, text string, block long")
-        scored = numbered.groupBy("block").cogroup(reduce(DataFrame.unionByName, answers).groupBy("block")).applyInArrow(score, result)
-        return written(scored, "scores")
+    answers = []
+    for turn, counts in enumerate(models.counts):
+        asked = texts.mapInArrow(lambda batches, turn=turn: ask(turn, batches), "part int, hashes array<long>, block long")
+        found = asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(_look_up, "block long, part int, target array<long>, background array<long>")
+        answers.append(step(found, "counts-of-blocks"))
+    known = reduce(DataFrame.unionByName, answers)
+    scores = []
+    for turn in range(ROUNDS):
+        numbered = texts.mapInArrow(lambda batches, turn=turn: number(turn, batches), f"doc_id {kind}, text string, block long")
+        due = known.where((F.col("block") + F.shiftright("block", 32)) % ROUNDS == turn)
+        scores.append(written(numbered.groupBy("block").cogroup(due.groupBy("block")).applyInArrow(score, result), "scores"))
+    return reduce(DataFrame.unionByName, scores)

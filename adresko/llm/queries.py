@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adresko.llm.byte_bpe import decode_ids, encode_texts
 from adresko.llm.contamination import find_leaks
-from adresko.llm.domain_score import score_documents, train_models
+from adresko.llm.domain_score import score_by_target
 from adresko.llm.near_duplicates import link_near_duplicates
 from adresko.llm.quality_rules import judge_texts
 from adresko.llm.repeated_text import remove_repeats, repeat_summary
@@ -63,7 +63,7 @@ def score_against_good_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_documents(docs, train_models(docs.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left")))
+    return score_by_target(docs.join(good.withColumn("is_target", F.lit(True)), "doc_id", "left"))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from adresko.llm import simple8b
 from adresko.llm.chat_format import conversation_summary, format_conversations
 from adresko.llm.chat_template import Escape, TemplateError, compile_template, parse
-from adresko.llm.domain_score import score_documents, train_models
+from adresko.llm.domain_score import score_by_target, score_documents, train_models
 from adresko.llm.merkle import audit_replica, merkle_tree
 from adresko.llm.queries import tokenizer_path
 from adresko.llm.source_mix import mix_sources
@@ -99,6 +99,8 @@ def test_scores_match_exact_counts_of_many_words(spark):
                 single = 0.45 * words[k][word] / totals[k] + 0.05 / (len(words[1]) + 1)
                 loss -= math.log2(0.5 * pairs[k][before, word] / words[k][before] + single if words[k][before] else 2 * single)
             assert got[i][k] == pytest.approx(loss / len(said))
+    known = docs.where("doc_id < 120")
+    assert {r.doc_id: r.score for r in score_by_target(known).collect()} == pytest.approx({i: got[i][0] - got[i][1] for i in range(120)})
 
 
 def test_templates_fold_constants_and_stay_in_their_language():
