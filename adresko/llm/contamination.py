@@ -101,24 +101,38 @@ def _hits(split: DataFrame, windows: DataFrame, size: int, small: bool) -> DataF
     # In a window of the benchmark the whole run is inside, so its smallest hash is the one kept.
     inside = grams(windows.withColumn("words", F.split("window", " ")))
     prints = inside.select(F.array_min(F.slice("grams", 1, run)).alias("print")).distinct()
-    marked = grams(split).withColumn("print", F.explode(winnow("grams", run)))
-    if small:
-        marked = marked.join(F.broadcast(prints), "print")
-    # A document may hold the k-gram several times; each place is looked at with the words around it.
-    places = F.filter(F.transform("grams", lambda g, i: F.when(g == F.col("print"), i)), lambda i: i.isNotNull())
-    around = marked.select(
-        "doc_id", "print",
-        F.explode(places).alias("place"),
-        "words",
-    ).select(
-        "doc_id", "print",
-        F.greatest(F.col("place") - run + 1, F.lit(0)).alias("from"),
-        F.slice("words", F.greatest(F.col("place") - run + 2, F.lit(1)), F.least(F.col("place"), F.lit(run - 1)) + size).alias("near"),
-    )
-    if not small:  # only the words around each fingerprint are shuffled, not whole texts
-        around = around.join(prints, "print")
+    around = _around_known(grams(split), prints, size, run) if small else _around_all(grams(split), size, run).join(prints, "print")
     starts = F.filter(F.sequence(F.lit(0), F.lit(run - 1)), lambda i: i + size <= F.size("near"))
     near = around.select(
         "doc_id", "from", F.explode(F.transform(starts, lambda i: F.struct(i.alias("i"), F.array_join(F.slice("near", i + 1, size), " ").alias("window")))).alias("w")
     ).select("doc_id", (F.col("from") + F.col("w.i")).alias("start"), "w.window")
     return near.join(F.broadcast(windows) if small else windows, "window").select("doc_id", "start", "length", "window").distinct()
+
+
+def _around_known(split: DataFrame, prints: DataFrame, size: int, run: int) -> DataFrame:
+    """(doc_id, from, near): the words around each fingerprint of ``prints``, which every executor holds."""
+    marked = split.withColumn("print", F.explode(winnow("grams", run))).join(F.broadcast(prints), "print")
+    # A document may hold the k-gram several times; each place is looked at with the words around it.
+    places = F.filter(F.transform("grams", lambda g, i: F.when(g == F.col("print"), i)), lambda i: i.isNotNull())
+    return marked.select("doc_id", F.explode(places).alias("place"), "words").select(
+        "doc_id",
+        F.greatest(F.col("place") - run + 1, F.lit(0)).alias("from"),
+        F.slice("words", F.greatest(F.col("place") - run + 2, F.lit(1)), F.least(F.col("place"), F.lit(run - 1)) + size).alias("near"),
+    )
+
+
+def _around_all(split: DataFrame, size: int, run: int) -> DataFrame:
+    """(doc_id, print, from, near) of every fingerprint, so that no text has to be shuffled or searched again.
+
+    Winnowing carries the place of each smallest hash along; the work grows in proportion to the text.
+    """
+    placed = split.withColumn("placed", F.transform("grams", lambda g, i: F.struct(g.alias("print"), i.alias("place"))))
+    smallest = F.transform("placed", lambda p, i: F.least(p, *(F.get("placed", i + j) for j in range(run)))["place"])
+
+    def piece(place: Column) -> Column:
+        start = F.greatest(place - run + 1, F.lit(0))
+        near = F.transform(F.sequence(start, F.least(place + size, F.size("words")) - 1), lambda i: F.get("words", i))
+        return F.struct(F.get("placed", place)["print"].alias("print"), start.alias("from"), near.alias("near"))
+
+    marked = placed.withColumn("places", F.array_distinct(smallest))
+    return marked.select("doc_id", F.inline(F.transform("places", piece)))
