@@ -34,10 +34,10 @@ from adresko.session import passing_steps, written
 
 Step = Callable[[DataFrame, str], DataFrame]
 
-#: Parts of the hash range, for words and again for pairs. One task holds the entries of a part at a time.
+#: Parts of the hash range (a power of two), for words and again for pairs. One task holds the entries of a part at a time.
 PARTS = 1 << 10
-#: Rounds of each step; a power of two below PARTS.
-ROUNDS = 4
+#: Rounds of each step: more need less disk, but split the texts into words more often.
+ROUNDS = 3
 #: Entries of a part in one row of the stored counts.
 ROW_ENTRIES = 1 << 20
 #: Weights of word pairs, single words and the even spread in a word's probability.
@@ -61,7 +61,7 @@ def _entries(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def _due(hashes: np.ndarray, turn: int) -> np.ndarray:
     """The hashes whose part has its turn in this round."""
-    return (hashes // np.uint64((1 << 64) // PARTS)) % np.uint64(ROUNDS) == turn
+    return (hashes >> np.uint64(65 - PARTS.bit_length())).astype(np.uint16) % ROUNDS == turn
 
 
 def _lists(ends: np.ndarray, values: np.ndarray) -> pa.Array:
