@@ -25,10 +25,14 @@ from pyspark.sql import functions as F
 
 from adresko.llm.byte_bpe import PieceCache, byte_bpe, distinct_pieces, piece_starts
 from adresko.llm.byte_text import slices, text_bytes
-from adresko.session import written
+from adresko.session import rows_at_once, written
 
 #: Text that is aligned in one step, and whose pairs are counted as one block.
 SLICE_BYTES = 3 << 19
+#: Blocks that a task holds at once when it reads them. Each takes several megabytes.
+BLOCKS_AT_ONCE = 8
+#: Parquet looks at the size of its buffers only after 100 rows, unless told to do so after fewer.
+_BLOCK_PAGES = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": str(BLOCKS_AT_ONCE), "parquet.page.row.count.limit": str(BLOCKS_AT_ONCE)}
 #: Links of a group up to which they are listed one by one; in larger groups equal ids are counted first.
 LISTED_LINKS = 1 << 10
 #: Ids of the second tokenizer are below this, those of the first below 2**16, so a pair is one integer.
@@ -219,6 +223,8 @@ def _blocks(byte_file: str, piece_file: str, batches: Iterator[pa.RecordBatch])
             **{name: _lists(np.array([0, len(each[name])]), each[name].astype(np.int32 if kind == "int" else np.int64)) for name, kind in _NUMBERS.items()},
         }
         yield pa.RecordBatch.from_pydict(columns)
+        # Arrow keeps what it no longer needs; over many blocks that adds up.
+        pa.default_memory_pool().release_unused()
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,13 +252,15 @@ def link_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbers = ", ".join(f"{c} array<{t}>" for c, t in _NUMBERS.items())
     schema = f"block long, doc_ids array<{kind}>, digests array<string>, {numbers}"
-    blocks = written(docs.select("doc_id", "text").mapInArrow(partial(_blocks, byte_file, piece_file), schema), "token-links")
-    held = blocks.select(F.inline(F.arrays_zip("pairs", "docs"))).groupBy("pairs").agg(F.sum("docs").alias("count"))
-    held = written(held.withColumn("first", F.shiftright("pairs", 15)), "pair-counts")
-    top = held.groupBy("first").agg(F.max("count").alias("top"))
-    judged = held.join(top, "first").select("pairs", "count", (F.col("count") == F.col("top")).alias("best"))
-    asked = blocks.select("block", F.posexplode("pairs").alias("place", "pairs")).join(judged, "pairs")
-    answers = asked.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("answers"))
-    no_answers = F.array().cast(answers.schema["answers"].dataType)
-    rows = blocks.drop("pairs", "docs").join(answers, "block", "left").withColumn("answers", F.coalesce("answers", no_answers))
-    return rows.mapInArrow(_judge, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    blocks = written(docs.select("doc_id", "text").mapInArrow(partial(_blocks, byte_file, piece_file), schema), "token-links", _BLOCK_PAGES)
+    with rows_at_once(docs.sparkSession, BLOCKS_AT_ONCE):
+        held = blocks.select(F.inline(F.arrays_zip("pairs", "docs"))).groupBy("pairs").agg(F.sum("docs").alias("count"))
+        held = written(held.withColumn("first", F.shiftright("pairs", 15)), "pair-counts")
+        top = held.groupBy("first").agg(F.max("count").alias("top"))
+        judged = held.join(top, "first").select("pairs", "count", (F.col("count") == F.col("top")).alias("best"))
+        asked = blocks.select("block", F.posexplode("pairs").alias("place", "pairs")).join(judged, "pairs")
+        answers = asked.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "count", "best"))).alias("answers"))
+        no_answers = F.array().cast(answers.schema["answers"].dataType)
+        rows = blocks.drop("pairs", "docs").join(answers, "block", "left").withColumn("answers", F.coalesce("answers", no_answers))
+        linked = rows.mapInArrow(_judge, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+        return written(linked, "linked-tokens")
