@@ -1,10 +1,11 @@
 """Building the register moves only the rows that have to meet."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adresko.operators import model
 from adresko.operators.staging import stage_addresses
-from adresko.schema import RAW_COLUMNS
+from adresko.schema import FLAT_SHARED_COLUMNS, RAW_COLUMNS
 from adresko.session import written
 
 
@@ -31,3 +32,12 @@ def test_rows_with_their_own_id_are_not_moved(staged, monkeypatch):
     assert rows[7].nom_voie == "Rue 21" and rows[8].nom_voie == "Rue 8"
     monkeypatch.setattr(model, "MOST_SHARED_IDS", 0)
     assert sorted(model.winning_rows(staged).select("id", "nom_voie").collect()) == rows
+
+
+def test_roundtrip_compares_both_sides_in_one_grouping(staged):
+    flat = staged.dropDuplicates(["id"]).where("id IS NOT NULL AND numero <> 3").unionByName(staged.where("numero = 4").withColumn("nom_voie", F.lit("Rue neuve")))
+    diff = model.roundtrip_diff(staged, flat)
+    assert _shuffles(diff) - _shuffles(flat) == 1
+    expected = staged.select(*FLAT_SHARED_COLUMNS).exceptAll(flat.select(*FLAT_SHARED_COLUMNS))
+    assert sorted(map(repr, diff.where("side = 'lost'").drop("side").collect())) == sorted(map(repr, expected.collect()))
+    assert [r.nom_voie for r in diff.where("side = 'added'").collect()] == ["Rue neuve"]
