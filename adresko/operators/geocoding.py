@@ -33,24 +33,29 @@ def _columns_in_row(row: Column, height: float, reach: float) -> Column:
 
 
 def _cell(row: Column, lon: Column, height: float, reach: float, aside: int = 0) -> Column:
-    """A cell as (row, column); the columns go round the globe."""
+    """The number of a cell, made of its row and its column; the columns go round the globe."""
     columns = _columns_in_row(row, height, reach)
-    return F.struct(row.alias("row"), F.pmod(F.floor((lon + 180) / 360 * columns) + aside, columns).alias("column"))
+    return row * F.lit(2**32) + F.pmod(F.floor((lon + 180) / 360 * columns) + aside, columns)
 
 
-def _within(points: DataFrame, places: DataFrame, distance_m: float) -> DataFrame:
-    """point, distance_m and id of the nearest place, for points that have one within the distance."""
+def _within(points: DataFrame, addresses: DataFrame, distance_m: float) -> DataFrame:
+    """lon, lat, distance_m and id of the nearest address, for points that have one within the distance.
+
+    Addresses are dealt out by cell once, which serves their grouping by position and the
+    join. What a cell offers a point is cut down to its nearest addresses where the cell
+    is, so the pairs compared never move.
+    """
     reach = (distance_m + 2 * TIE_M) / EARTH_RADIUS_M
     height = math.degrees(reach)
     row = F.floor((F.col("lat") + 90) / height)
     around = F.array_distinct(F.array(*(_cell(row + i, F.col("lon"), height, reach, j) for i in (-1, 0, 1) for j in (-1, 0, 1))))
-    near = points.withColumn("cell", F.explode(around)).join(
-        places.select(_cell(row, F.col("lon"), height, reach).alias("cell"), "id", F.col("lon").alias("x"), F.col("lat").alias("y")), "cell"
-    )
-    pairs = near.select("point", "id", great_circle_m("lon", "lat", "x", "y").alias("d")).where(F.col("d") <= distance_m + TIE_M)
-    nearest = pairs.withColumn("distance_m", F.min("d").over(Window.partitionBy("point")))
-    found = nearest.where((F.col("d") <= F.col("distance_m") + TIE_M) & (F.col("distance_m") <= distance_m))
-    return found.groupBy("point").agg(F.min("distance_m").alias("distance_m"), F.min("id").alias("id"))
+    in_cells = addresses.select(_cell(row, F.col("lon"), height, reach).alias("cell"), "id", F.col("lon").alias("x"), F.col("lat").alias("y"))
+    places = in_cells.repartition("cell").groupBy("cell", "x", "y").agg(F.min("id").alias("id"))
+    near = points.select("lon", "lat", F.explode(around).alias("cell")).join(places, "cell")
+    pairs = near.select("cell", "lon", "lat", "id", great_circle_m("lon", "lat", "x", "y").alias("d")).where(F.col("d") <= distance_m + TIE_M)
+    for group in (["cell", "lon", "lat"], ["lon", "lat"]):
+        pairs = pairs.withColumn("distance_m", F.min("d").over(Window.partitionBy(*group))).where(F.col("d") <= F.col("distance_m") + TIE_M)
+    return pairs.where(F.col("distance_m") <= distance_m).groupBy("lon", "lat").agg(F.min("distance_m").alias("distance_m"), F.min("id").alias("id"))
 
 
 def nearest_addresses(points: DataFrame, addresses: DataFrame, max_distance_m: float = 1000.0) -> DataFrame:
@@ -60,20 +65,21 @@ def nearest_addresses(points: DataFrame, addresses: DataFrame, max_distance_m: f
     at most a centimetre farther than the nearest one, the smallest id is taken. Rows with
     invalid coordinates are left out of ``addresses`` and find nothing as points. Equal
     positions are searched for once, and a position with many addresses counts as one.
+    ``addresses`` are read once for each search step.
     """
-    places = written(addresses.where(gps_valid("lon", "lat")).groupBy("lon", "lat").agg(F.min("id").alias("id")), "places")
-    left = points.where(gps_valid("lon", "lat")).select("lon", "lat").distinct().withColumn("point", F.struct("lon", "lat"))
+    addresses = addresses.where(gps_valid("lon", "lat"))
+    left = points.where(gps_valid("lon", "lat")).select("lon", "lat").distinct()
     found = []
     for part in SEARCH_STEPS:
         # An answer near the edge could have an equal just beyond it, so the next step decides.
         last = part == SEARCH_STEPS[-1]
-        step = _within(left, places, max_distance_m / part)
+        step = _within(left, addresses, max_distance_m / part)
         found.append(written(step if last else step.where(F.col("distance_m") <= max_distance_m / part - TIE_M), "nearest"))
-        left = left.join(found[-1], "point", "left_anti")
+        left = left.join(found[-1], ["lon", "lat"], "left_anti")
     answers = found[0]
     for more in found[1:]:
         answers = answers.unionByName(more)
-    answers = answers.select(F.col("point.lon").alias("_lon"), F.col("point.lat").alias("_lat"), "distance_m", "id")
+    answers = answers.select(F.col("lon").alias("_lon"), F.col("lat").alias("_lat"), "distance_m", "id")
     return points.join(answers, (F.col("lon") == F.col("_lon")) & (F.col("lat") == F.col("_lat")), "left").drop("_lon", "_lat")
 
 

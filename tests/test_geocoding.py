@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adresko import jobs
 from adresko.functions.text import fold_text, full_street_name
-from adresko.operators.geocoding import nearest_addresses, nearest_names
+from adresko.operators.geocoding import _within, nearest_addresses, nearest_names
 from adresko.operators.model import denormalize
 from adresko.operators.staging import stage_addresses
 from adresko.sources import store
@@ -92,3 +92,16 @@ def test_geocoding_matches_every_candidate(spark, data_root, name):
         expected.append((q["change_seq"], level, least, answer[0], h.get("id_voie") if level != "commune" else None, h.get("code_insee"), *answer[1:]))
     assert len({e[1] for e in expected}) > 2
     assert multiset(jobs.geocode_addresses(spark, d).collect()) == multiset(expected)
+
+
+def test_compared_pairs_stay_where_their_cell_is(spark):
+    rows = spark.range(40).selectExpr("string(id) AS id", "id / 1e6 AS lon", "id / 1e6 AS lat")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _within(rows, rows, 100.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Points and addresses move to their cells; the nearest of each cell are found there.
+    assert plan.count("Exchange hashpartitioning(cell") == 2
+    assert "windowspecdefinition(cell" in plan
