@@ -14,6 +14,7 @@ from adresko.functions.geo import gps_reason, gps_valid, great_circle_m, is_fini
 from adresko.functions.text import fold_text, parse_address_id
 from adresko.operators.analytics import DUPLICATE_KEY
 from adresko.plans.ordering import rank_within_groups
+from adresko.plans.repeats import split_by_repeats
 from adresko.schema import ESSENTIAL_FIELDS, SOURCE_COLUMNS
 from adresko.session import written
 
@@ -272,18 +273,24 @@ def duplicate_rank_order() -> list:
 RANK_GROUP = DUPLICATE_KEY + ["rep"]
 
 
+def _split_duplicates(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that are a duplicate group of their own, rows that may have company)."""
+    groupable = F.lit(True)
+    for f in DUPLICATE_KEY:
+        groupable = groupable & F.col(f).isNotNull()
+    return split_by_repeats(staged, F.when(groupable, F.xxhash64(*RANK_GROUP)))
+
+
 def rank_duplicates_full(staged: DataFrame) -> DataFrame:
     """Staged rows with group_size, rank_in_group and keep_id (all staged columns kept).
 
-    Rows missing one of the four key fields form groups of one. Ranks come from a
-    range-partitioned sort, so a very large duplicate group is numbered by many tasks;
-    sizes and the row to keep are plain aggregates with partial merging.
+    Rows missing one of the four key fields form groups of one. Only rows that may share
+    their key are sorted. Their ranks come from a range-partitioned sort, so a very large
+    duplicate group is numbered by many tasks; sizes and the row to keep are plain
+    aggregates with partial merging.
     """
-    groupable = F.lit(True)
-    for f in DUPLICATE_KEY:
-        groupable = groupable & F.col(f).isNotNull()
-    grouped = staged.where(groupable)
-    singles = staged.where(~groupable).select(
+    alone, grouped = _split_duplicates(staged)
+    singles = alone.select(
         "*",
         F.lit(1).cast("long").alias("group_size"),
         F.lit(1).alias("rank_in_group"),
