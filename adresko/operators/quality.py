@@ -337,16 +337,10 @@ def deduplicate_addresses(staged: DataFrame) -> DataFrame:
     """One staged row per duplicate group (the one to keep) plus every ungroupable row.
 
     The kept row is a ``min`` over the keep order, merged partially on every task, so
-    even a group holding a third of all rows never gathers in one place.
+    even a group holding a third of all rows never gathers in one place. Rows that are
+    alone with their key take no part in it.
     """
-    groupable = F.lit(True)
-    for f in DUPLICATE_KEY:
-        groupable = groupable & F.col(f).isNotNull()
+    alone, grouped = _split_duplicates(staged)
     cols = staged.columns
-    kept = (
-        staged.where(groupable)
-        .groupBy(*RANK_GROUP)
-        .agg(F.min(_keep_key(cols)).alias("_w"))
-        .select(*[F.col(f"_w.{c}").alias(c) for c in cols])
-    )
-    return kept.unionByName(staged.where(~groupable))
+    kept = grouped.groupBy(*RANK_GROUP).agg(F.min(_keep_key(cols)).alias("_w")).select(*[F.col(f"_w.{c}").alias(c) for c in cols])
+    return kept.unionByName(alone)

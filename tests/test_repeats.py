@@ -20,7 +20,7 @@ def staged(spark):
     return written(stage_addresses(spark.createDataFrame(raw, ", ".join(f"{c} string" for c in RAW_COLUMNS))), "staged")
 
 
-@pytest.mark.parametrize("work", [quality.rank_duplicates])
+@pytest.mark.parametrize("work", [quality.rank_duplicates, quality.deduplicate_addresses])
 def test_only_possible_duplicates_are_compared(staged, monkeypatch, work):
     compared = []
     monkeypatch.setattr(quality, "split_by_repeats", lambda *a: compared.append(repeats.split_by_repeats(*a)) or compared[-1])
