@@ -185,14 +185,15 @@ def address_anomalies(staged: DataFrame, postal_ref: DataFrame, boxes: DataFrame
     One pass: the lookups are attached to each row as flags (official pair known,
     department box, member of a duplicate group), every reason is derived in one
     projection, and a single aggregation removes repeats and keeps the smallest codes.
-    The duplicate groups are counted over all rows first, partially per task.
+    Only rows that may share their key are grouped to find duplicates.
     """
     ref = postal_ref.select("code_insee", "code_postal").distinct().withColumn("_pair_known", F.lit(True))
     b = F.broadcast(
         boxes.select(F.col("code_departement").alias("_box_dep"), "min_lon", "max_lon", "min_lat", "max_lat")
     )
+    alone, several = split_by_repeats(staged, F.xxhash64(*DUPLICATE_KEY))
     groups = (
-        staged.groupBy(*DUPLICATE_KEY)
+        several.groupBy(*DUPLICATE_KEY)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(*[F.col(c).alias(f"_k_{c}") for c in DUPLICATE_KEY], F.lit(True).alias("_dup"))
@@ -201,11 +202,13 @@ def address_anomalies(staged: DataFrame, postal_ref: DataFrame, boxes: DataFrame
     for c in DUPLICATE_KEY:
         e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
         same_key = e if same_key is None else same_key & e
+    flagged = several.join(groups, same_key, "left").select(*staged.columns, "_dup")
     rows = (
-        staged.where(F.col("id").isNotNull())
+        alone.withColumn("_dup", F.lit(None).cast("boolean"))
+        .unionByName(flagged)
+        .where(F.col("id").isNotNull())
         .join(b, F.col("code_departement") == F.col("_box_dep"), "left")
         .join(ref, ["code_insee", "code_postal"], "left")
-        .join(groups, same_key, "left")
     )
     gps = gps_reason("lon", "lat")
     p = to_lambert93("lon", "lat")

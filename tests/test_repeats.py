@@ -1,6 +1,7 @@
 """Looking for duplicates moves only rows that may have one."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adresko.operators import quality
 from adresko.operators.staging import stage_addresses
@@ -29,3 +30,11 @@ def test_only_possible_duplicates_are_compared(staged, monkeypatch, work):
     monkeypatch.setattr(repeats, "MOST_SHARED_KEYS", 0)
     assert multiset(work(staged).collect()) == found
     assert [df.count() for df in compared[1]] == [2, 22]
+
+
+def test_duplicates_of_any_kind_are_reported(spark, staged):
+    ref = spark.createDataFrame([("01001", "01000")], "code_insee string, code_postal string")
+    boxes = spark.createDataFrame([], "code_departement string, min_lon double, max_lon double, min_lat double, max_lat double")
+    found = quality.address_anomalies(staged, ref, boxes).where("reason = 'duplicate'")
+    number = staged.select("id", "numero").distinct().join(found, "id").select(F.coalesce("numero", F.lit(0)).alias("n"))
+    assert sorted(r.n for r in number.collect()) == [0, 0, 3, 3, 3, 5]
