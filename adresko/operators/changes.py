@@ -383,14 +383,18 @@ def rename_street(
 
 
 def delete_incomplete(reg: Registry, fields: list[str] | None = None) -> tuple[Registry, DataFrame]:
-    """Remove addresses missing a critical field (as the flat registry sees them) and their links."""
+    """Remove addresses missing a critical field (as the flat registry sees them) and their links.
+
+    Addresses are judged where their street's and commune's names meet them, so they need
+    not meet the list of removed ids as well.
+    """
     fields = fields or ESSENTIAL_FIELDS
-    flat = denormalize(reg)
+    flat = denormalize(reg, list(dict.fromkeys([*ADDRESS_COLUMNS, *fields])))
     missing = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in fields]))
-    removed = flat.select("id", "code_insee", missing.alias("missing")).where(F.size("missing") > 0)
+    removed = written(flat.select("id", "code_insee", missing.alias("missing")).where(F.size("missing") > 0), "removed")
     gone = removed.select("id")
     new_reg = reg.replace(
-        adresse=reg.adresse.join(gone, "id", "left_anti"),
+        adresse=flat.where(F.size(missing) == 0).select(*ADDRESS_COLUMNS),
         adresse_parcelle=reg.adresse_parcelle.join(gone, "id", "left_anti"),
     ).touching(removed.select(department_code("code_insee").alias("code_departement")), "adresse", "adresse_parcelle")
     return new_reg, removed

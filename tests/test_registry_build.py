@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adresko.operators import model
+from adresko.operators import changes, model
 from adresko.operators.staging import stage_addresses
 from adresko.schema import FLAT_SHARED_COLUMNS, RAW_COLUMNS
 from adresko.session import written
@@ -41,3 +41,14 @@ def test_roundtrip_compares_both_sides_in_one_grouping(staged):
     expected = staged.select(*FLAT_SHARED_COLUMNS).exceptAll(flat.select(*FLAT_SHARED_COLUMNS))
     assert sorted(map(repr, diff.where("side = 'lost'").drop("side").collect())) == sorted(map(repr, expected.collect()))
     assert [r.nom_voie for r in diff.where("side = 'added'").collect()] == ["Rue neuve"]
+
+
+def test_deleting_judges_addresses_without_a_list_of_ids(staged):
+    nameless = staged.withColumn("nom_voie", F.when(F.col("numero") != 3, F.col("nom_voie"))).withColumn("id_voie", F.col("id"))
+    reg = model.normalize(nameless)[0]
+    reg = reg.replace(**{name: written(table, name) for name, table in reg.tables().items()})
+    after, removed = changes.delete_incomplete(reg, ["numero", "nom_voie"])
+    assert "LeftAnti" not in after.adresse._jdf.queryExecution().analyzed().toString()
+    full = model.denormalize(reg).where("numero IS NOT NULL AND nom_voie IS NOT NULL")
+    assert sorted(r.id for r in after.adresse.collect()) == sorted(r.id for r in full.collect())
+    assert removed.count() > 0 and removed.count() + after.adresse.count() == reg.adresse.count()
