@@ -18,6 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 #: seen. Deliveries can come later than that, so it is told to wait a hundred years.
 FILE_AGE = "36500d"
 
+#: Every batch costs some fixed work, so it takes files up to this size together. Very many
+#: small deliveries then need as few batches as a few large ones.
+BYTES_PER_BATCH = 4 * 1024**3
+
 
 def put_batch(rows: DataFrame, base: str, table: str, batch_id: int) -> None:
     """Write the rows that one micro-batch adds to ``table``."""
@@ -35,14 +39,18 @@ def run_batches(stream: DataFrame, checkpoint: str, work: Callable[[DataFrame, i
     return stream.writeStream.foreachBatch(work).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the paths of new files under ``folder``, each once; contents are not read."""
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the paths of new files under ``folder``, each once; contents are not read.
+
+    A batch takes ``files_per_batch`` files, or without it as many as ``BYTES_PER_BATCH`` holds.
+    """
     schema = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True)
     reader = reader.option("maxFileAge", FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
+    most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option(*most).load(folder).select("path")
 
 
 def paths_of(batch: DataFrame) -> list[str]:
-    """The paths of one micro-batch, as many as ``files_per_batch`` at most."""
+    """The paths of one micro-batch: one short text for each of its files."""
     return [r.path for r in batch.collect()]

@@ -45,7 +45,7 @@ def keep_records(spark: SparkSession, folder: str, paths: list[str], batch_id: i
 
 
 def start_file_feed(
-    spark: SparkSession, folder: str, base: str, checkpoint: str, postal_ref: DataFrame, boxes: DataFrame, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, base: str, checkpoint: str, postal_ref: DataFrame, boxes: DataFrame, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Process every file under ``folder`` that the checkpoint has not seen yet."""
     keep_records(spark, folder, [], -1, base, postal_ref, boxes)  # gives the tables their columns
