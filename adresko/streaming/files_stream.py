@@ -26,8 +26,6 @@ from adresko.sources.registry_io import read_registry, write_changes
 from adresko.sources.text_files import read_paths
 from adresko.streaming.batches import all_batches, arriving_files, paths_of, put_batch, run_batches
 
-FILES_PER_BATCH = 100
-
 
 def _classified(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     return written(classify_distinct_lines(read_paths(spark, folder, paths)), "classified-lines")
@@ -89,7 +87,7 @@ def keep_newest_deliveries(spark: SparkSession, folder: str, paths: list[str], b
     put_batch(newest, base, "deliveries", batch_id)
 
 
-def start_raw_feed(spark: SparkSession, folder: str, base: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+def start_raw_feed(spark: SparkSession, folder: str, base: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the raw table under ``base`` current with the files that arrive under ``folder``."""
     keep_newest_deliveries(spark, folder, [], -1, base)  # gives the tables their columns
     return run_batches(arriving_files(spark, folder, files_per_batch), checkpoint, lambda df, n: keep_newest_deliveries(spark, folder, paths_of(df), n, base))
