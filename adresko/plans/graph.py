@@ -8,6 +8,10 @@ node (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A n
 smallest neighbour is a grouped ``min`` with partial merging, so a node with very many
 neighbours needs no large task. Each round is stored in the shared checkpoint folder,
 which keeps plans small and lets a job survive a lost executor.
+
+A node whose only neighbour is smaller than itself belongs where that neighbour does. Such
+nodes take no part in the steps and are added at the end. In most graphs nearly all
+components are small stars, so the steps see only the few nodes that join several.
 """
 
 from __future__ import annotations
@@ -30,6 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
         "edges",
     )
+    ends = pairs.select(F.explode(F.array(F.struct(F.col("u").alias("n"), F.lit(1).alias("up")), F.struct(F.col("v").alias("n"), F.lit(0).alias("up")))).alias("e")).select("e.*")
+    joining = ends.groupBy("n").agg(F.count(F.lit(1)).alias("links"), F.sum("up").alias("up")).where("up > 0 AND links > 1").select("n", F.lit(True).alias("joins"))
+    marked = written(pairs.join(joining, F.col("u") == F.col("n"), "left").select("u", "v", F.col("joins").isNotNull().alias("joins")), "edges")
+    leaves = marked.where("NOT joins").select(F.col("u").alias("leaf"), F.col("v").alias("at"))
+    roots = _stars(marked.where("joins").select("u", "v")).select(F.col("u").alias("inner"), F.col("v").alias("root"))
+    hung = leaves.join(roots, F.col("at") == F.col("inner"), "left").select(F.col("leaf").alias("node"), F.coalesce("root", "at").alias("root"))
+    found = hung.unionByName(roots.withColumnRenamed("inner", "node"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("root", "node").alias("component"))
+
+
+def _stars(pairs: DataFrame) -> DataFrame:
+    """The components of the edges u > v as stars: every node u but the smallest, with the smallest as v."""
     before = _fingerprint(pairs)
     while before[0]:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -48,9 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return nodes.join(pairs.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
-        "node", F.coalesce("root", "node").alias("component")
-    )
+    return pairs
 
 
 def _fingerprint(pairs: DataFrame) -> tuple:

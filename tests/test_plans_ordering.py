@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adresko.plans import graph
 from adresko.plans.graph import parcel_groups
 from adresko.plans.ordering import rank_within_groups, running_max_before
 
@@ -88,3 +89,14 @@ def test_a_long_chain_of_parcels_is_one_group(spark):
     got = parcel_groups(spark.createDataFrame(rows, "id string, id_parcelle string")).collect()
     assert {(r.group_id, r.group_size, r.parcels) for r in got} == {("a0000", 1001, 1000)}
     assert len(got) == 1001
+
+
+def test_only_nodes_that_join_groups_take_part_in_the_steps(spark, monkeypatch):
+    seen = []
+    stars = graph._stars
+    monkeypatch.setattr(graph, "_stars", lambda pairs: seen.append(pairs.count()) or stars(pairs))
+    # 200 stars of four nodes; the first two are joined by one node, and one node stands alone.
+    edges = [(f"s{s:03}-0", f"s{s:03}-{n}") for s in range(200) for n in (1, 2, 3)] + [("s000-3", "s001-0"), ("z", "z")]
+    got = dict(map(tuple, graph.connected_components(spark.createDataFrame(edges, "a string, b string")).collect()))
+    assert seen == [2]
+    assert got == {"z": "z"} | {f"s{s:03}-{n}": f"s{0 if s == 1 else s:03}-0" for s in range(200) for n in range(4)}
