@@ -30,7 +30,9 @@ from adresko.operators.model import (
     ts_literal,
 )
 from adresko.operators.quality import outside_box
+from adresko.plans.key_marks import split_by_keys
 from adresko.plans.ordering import rank_within_groups, running_max_before
+from adresko.plans.repeats import split_by_repeats
 from adresko.schema import (
     ADDRESS_COLUMNS,
     ADDRESS_COMPARED_COLUMNS,
@@ -56,7 +58,8 @@ VALIDATION_REASONS = [
 
 def distinct_changes(changes: DataFrame, key: str = "change_seq") -> DataFrame:
     """One row per change: replayed copies share their sequence number and collapse."""
-    return changes.dropDuplicates([key])
+    alone, several = split_by_repeats(changes, F.xxhash64(key))
+    return alone.unionByName(several.dropDuplicates([key]))
 
 
 def validate_changes(staged_changes: DataFrame, postal_ref: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -100,6 +103,11 @@ def latest_per_id(accepted: DataFrame, ts: str, seq: str) -> DataFrame:
     )
 
 
+def _possibly_with(reg: Registry, keys: DataFrame) -> Registry:
+    """The register with only those addresses and parcel links whose id may be among the keys."""
+    return reg.replace(**{t: split_by_keys(reg.tables()[t], keys, "id")[1] for t in ("adresse", "adresse_parcelle")})
+
+
 def _flat_compare_view(reg: Registry) -> DataFrame:
     """Per registry address: the compared columns, with parcels as a sorted array."""
     parcels = parcels_per_address(reg.adresse_parcelle)
@@ -140,24 +148,28 @@ def apply_address_rows(reg: Registry, winners: DataFrame, outcome: DataFrame, at
 
     ``outcome`` maps id to 'inserted', 'updated' or 'unchanged'; inserted rows get both
     dates, updated rows keep created_at and move updated_at, unchanged rows stay as is.
+    Addresses that no change can concern are not moved.
     """
-    real = winners.join(outcome.where(F.col("outcome").isin("inserted", "updated")), "id", "inner")
-    before = reg.adresse.select("id", F.col("created_at").alias("_old_created"), F.col("code_departement").alias("_left"))
+    real = written(winners.join(outcome.where(F.col("outcome").isin("inserted", "updated")), "id", "inner"), "real-changes")
+    others, possible = split_by_keys(reg.adresse, real, "id")
+    other_links, possible_links = split_by_keys(reg.adresse_parcelle, real, "id")
+    before = possible.select("id", F.col("created_at").alias("_old_created"), F.col("code_departement").alias("_left"))
     changed = written(real.join(before, "id", "left"), "changed-addresses")
     new_rows = changed.select(
         *[c for c in ADDRESS_COLUMNS if c not in ("created_at", "updated_at")],
         F.when(F.col("outcome") == "inserted", at).otherwise(F.col("_old_created")).alias("created_at"),
         at.alias("updated_at"),
     )
-    kept = reg.adresse.join(changed.select("id"), "id", "left_anti")
+    kept = possible.join(changed.select("id"), "id", "left_anti")
     adresse = kept.select(*ADDRESS_COLUMNS).unionByName(new_rows.select(*ADDRESS_COLUMNS))
-    links_kept = reg.adresse_parcelle.join(changed.select("id"), "id", "left_anti")
+    links_kept = possible_links.join(changed.select("id"), "id", "left_anti")
     links_new = changed.select("id", F.explode("cad_parcelles").alias("id_parcelle"), "code_departement")
     links = links_kept.select(*PARCEL_LINK_COLUMNS).unionByName(links_new.select(*PARCEL_LINK_COLUMNS))
     # An address can move to another department, which then differs as well as the one it left.
     departments = changed.select(F.explode(F.array_compact(F.array("code_departement", "_left"))).alias("code_departement"))
     with_parents = add_missing_parents(reg, changed.drop("outcome", "_old_created", "_left"))
-    return with_parents.replace(adresse=adresse, adresse_parcelle=links).touching(departments, "adresse", "adresse_parcelle")
+    merged = with_parents.merged("adresse", others, adresse).merged("adresse_parcelle", other_links, links)
+    return merged.touching(departments, "adresse", "adresse_parcelle")
 
 
 def upsert_changes(
@@ -175,17 +187,18 @@ def upsert_changes(
     """
     stamp = at if isinstance(at, Column) else ts_literal(at)
     accepted = validated.where(F.col("accepted"))
-    winners = latest_per_id(accepted.drop("accepted", "reasons"), ts, seq)
-    current = _flat_compare_view(reg).select("id", *ADDRESS_COMPARED_COLUMNS).alias("cur")
+    winners = written(latest_per_id(accepted.drop("accepted", "reasons"), ts, seq), "winning-changes")
+    current = _flat_compare_view(_possibly_with(reg, winners)).select("id", *ADDRESS_COMPARED_COLUMNS).alias("cur")
     w = winners.alias("new")
-    compared = w.join(current, F.col("new.id") == F.col("cur.id"), "left").select(
+    compared = w.join(current, F.col("new.id") == F.col("cur.id"), "left")
+    compared = written(compared.select(
         F.col("new.id").alias("id"),
         F.col(f"new.{seq}").alias("_win_seq"),
         F.when(F.col("cur.id").isNull(), F.lit("inserted"))
         .when(_same(ADDRESS_COMPARED_COLUMNS, "new", "cur"), F.lit("unchanged"))
         .otherwise(F.lit("updated"))
         .alias("outcome"),
-    )
+    ), "outcomes")
     per_change = validated.join(compared, "id", "left").select(
         seq,
         "id",
