@@ -413,11 +413,11 @@ def delete_incomplete(reg: Registry, fields: list[str] | None = None) -> tuple[R
     return new_reg, removed
 
 
-def address_history(flat: DataFrame, validated: DataFrame) -> DataFrame:
+def address_history(reg: Registry, validated: DataFrame) -> DataFrame:
     """Every accepted change as a version of its address, with the columns it changed.
 
     Changes apply in order of (change_ts, change_seq), each to the state that the one before
-    left, the first one to the registry's row in ``flat``. Versions are numbered by a
+    left, the first one to the registry's row. Versions are numbered by a
     range-partitioned sort and meet the one before in a join on (id, version), so an address
     with very many changes is spread over many tasks.
     """
@@ -425,7 +425,7 @@ def address_history(flat: DataFrame, validated: DataFrame) -> DataFrame:
     accepted = validated.where("accepted").select("id", "change_seq", "change_ts", state.alias("state"))
     order = [F.col("change_ts").asc(), F.col("change_seq").asc()]
     versions = written(rank_within_groups(accepted, ["id"], order, "version"), "versions")
-    start = flat.select("id", F.lit(1).cast("long").alias("version"), state.alias("before"))
+    start = _flat_compare_view(_possibly_with(reg, versions)).select("id", F.lit(1).cast("long").alias("version"), state.alias("before"))
     before = versions.select("id", (F.col("version") + 1).alias("version"), F.col("state").alias("before")).unionByName(start)
     rows = versions.join(before, ["id", "version"], "left")
     changed = F.array_compact(F.array(*(F.when(~F.col(f"state.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in ADDRESS_COMPARED_COLUMNS)))
