@@ -56,4 +56,4 @@ def published_addresses(spark: SparkSession, version: str) -> DataFrame:
     """The version's addresses with the sequence number of the change applied to each."""
     applied = spark.read.parquet(f"{version}/applied")
     columns = ["id", "numero", "rep", "code_postal", "code_insee", "lon", "lat", "type_position", "certification_commune", "cad_parcelles"]
-    return denormalize(read_registry(spark, version)).join(applied, "id", "left").select(*columns, "last_change_seq")
+    return denormalize(read_registry(spark, version), columns).join(applied, "id", "left").select(*columns, "last_change_seq")

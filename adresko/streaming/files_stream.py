@@ -63,7 +63,8 @@ def published_addresses(spark: SparkSession, version: str) -> DataFrame:
     """The version's addresses with the file whose record each of them took."""
     applied = spark.read.parquet(f"{version}/applied")
     columns = ["id", "numero", "code_postal", "code_insee", "lon", "lat", "type_position", "certification_commune"]
-    return denormalize(read_registry(spark, version)).join(applied, "id", "left").select(*columns, "source_file", "created_at", "updated_at")
+    flat = denormalize(read_registry(spark, version), [*columns, "created_at", "updated_at"])
+    return flat.join(applied, "id", "left").select(*columns, "source_file", "created_at", "updated_at")
 
 
 def keep_newest_deliveries(spark: SparkSession, folder: str, paths: list[str], batch_id: int, base: str) -> None:
