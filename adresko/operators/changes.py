@@ -466,20 +466,28 @@ def reload_registry(
     built, _ = normalize(rows, at)
     ids = built.adresse.select("id")
     compared = [c for c in ADDRESS_COLUMNS if c not in ("id", "created_at", "updated_at")]
-    j = built.adresse.alias("n").join(reg.adresse.alias("o"), F.col("n.id") == F.col("o.id"), "left")
+    apart = {table: split_by_keys(reg.tables()[table], ids, "id") for table in ("adresse", "adresse_parcelle")}
+    j = built.adresse.alias("n").join(apart["adresse"][1].alias("o"), F.col("n.id") == F.col("o.id"), "left")
     dates = {
         "created_at": F.when(F.col("o.id").isNull(), stamp).otherwise(F.col("o.created_at")),
         "updated_at": F.when(F.col("o.id").isNotNull() & _same(compared, "n", "o"), F.col("o.updated_at")).otherwise(stamp),
     }
     fresh = j.select(*(dates.get(c, F.col(f"n.{c}")).alias(c) for c in ADDRESS_COLUMNS))
     new = built.tables() | {"adresse": fresh}
-    elsewhere = {table: old.join(departments, "code_departement", "left_anti") for table, old in reg.tables().items()}
-    moved = elsewhere["adresse"].join(ids, "id", "left_semi")
-    for table in ("adresse", "adresse_parcelle"):
-        elsewhere[table] = elsewhere[table].join(ids, "id", "left_anti")
-    tables = {t: elsewhere[t].select(*REGISTRY_COLUMNS[t]).unionByName(new[t].select(*REGISTRY_COLUMNS[t])) for t in new}
-    reloaded = reg.replace(**tables).touching(departments, *tables).touching(moved, "adresse", "adresse_parcelle")
-    return reloaded, rejected_rows(staged_new)
+
+    def elsewhere(rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(departments, "code_departement", "left_anti").select(*REGISTRY_COLUMNS[table])
+
+    reloaded = reg
+    for table, rows in new.items():
+        rows = rows.select(*REGISTRY_COLUMNS[table])
+        if table in apart:
+            others, possible = (elsewhere(some, table) for some in apart[table])
+            reloaded = reloaded.merged(table, others, possible.join(ids, "id", "left_anti").unionByName(rows))
+        else:
+            reloaded = reloaded.replace(**{table: elsewhere(reg.tables()[table], table).unionByName(rows)})
+    moved = elsewhere(apart["adresse"][1], "adresse").join(ids, "id", "left_semi")
+    return reloaded.touching(departments, *new).touching(moved, "adresse", "adresse_parcelle"), rejected_rows(staged_new)
 
 
 def compare_registries(before: Registry, after: Registry, reloaded: DataFrame) -> DataFrame:
