@@ -267,7 +267,8 @@ def insert_addresses(
 
 def _rename_requests(reg: Registry, renames: DataFrame) -> DataFrame:
     """Requests with the trimmed name, the address's current street and checks applied."""
-    flat = denormalize(reg).select("id", F.col("nom_voie").alias("old_nom_voie"), "id_voie", "code_insee")
+    requested = reg.replace(adresse=split_by_keys(reg.adresse, renames, "id")[1])
+    flat = denormalize(requested, ["id", "nom_voie", "id_voie", "code_insee"]).withColumnRenamed("nom_voie", "old_nom_voie")
     r = renames.select(
         "request_id", "id", trim_ws("new_nom_voie").alias("new_nom_voie"), "requested_at"
     )
@@ -275,12 +276,13 @@ def _rename_requests(reg: Registry, renames: DataFrame) -> DataFrame:
     has_name = F.coalesce(F.col("new_nom_voie") != "", F.lit(False))
     valid = j.where(F.col("_known").isNotNull() & has_name)
     latest = valid.groupBy("id").agg(F.max(F.struct("requested_at", "request_id")).alias("_w"))
-    return j.join(latest, "id", "left").withColumn(
+    checked = j.join(latest, "id", "left").withColumn(
         "check",
         F.when(F.col("id").isNull() | F.col("_known").isNull(), F.lit("unknown_id"))
         .when(~has_name, F.lit("empty_name"))
         .when(F.col("request_id") != F.col("_w.request_id"), F.lit("superseded")),
     ).drop("_w")
+    return written(checked, "rename-requests")
 
 
 def _new_street_key(code_insee: Column, name: Column) -> Column:
@@ -319,6 +321,7 @@ def rename_address_street(
     targets = targets.join(taken, F.col("_target") == F.col("_taken"), "left").select(
         "id", "code_insee", "new_nom_voie", F.when(F.col("_create") & F.col("_taken").isNotNull(), other).otherwise(F.col("_target")).alias("_target"), "_create"
     )
+    targets = written(targets, "rename-targets")
     created = targets.where("_create").select(
         F.col("_target").alias("id_voie"),
         "code_insee",
@@ -331,7 +334,8 @@ def rename_address_street(
     ).dropDuplicates(["id_voie"])
     created = created.select(*REGISTRY_COLUMNS["voie"][:-1], department_code("_c").alias("code_departement"))
     moves = targets.select("id", "_target")
-    a = reg.adresse.join(moves, "id", "left")
+    others, possible = split_by_keys(reg.adresse, moves, "id")
+    a = possible.join(moves, "id", "left")
     adresse = a.select(
         *[
             F.coalesce("_target", "id_voie").alias("id_voie") if c == "id_voie"
@@ -342,7 +346,8 @@ def rename_address_street(
     )
     voie = reg.voie.select(*REGISTRY_COLUMNS["voie"]).unionByName(created)
     moved = targets.select(department_code("code_insee").alias("code_departement"))
-    return reg.replace(adresse=adresse, voie=voie).touching(moved, "adresse").touching(created, "voie"), report
+    renamed = reg.replace(voie=voie).merged("adresse", others.select(*ADDRESS_COLUMNS), adresse)
+    return renamed.touching(moved, "adresse").touching(created, "voie"), report
 
 
 def rename_street(
