@@ -358,7 +358,7 @@ def rename_street(
     req = _rename_requests(reg, renames)
     passing = req.where(F.col("check").isNull() & F.col("id_voie").isNotNull())
     per_street = passing.groupBy("id_voie").agg(F.max(F.struct("requested_at", "request_id")).alias("_s"))
-    counts = reg.adresse.where(F.col("id_voie").isNotNull()).groupBy("id_voie").agg(F.count(F.lit(1)).alias("_n"))
+    counts = split_by_keys(reg.adresse, passing, "id_voie")[1].where(F.col("id_voie").isNotNull()).groupBy("id_voie").agg(F.count(F.lit(1)).alias("_n"))
     names = reg.voie.select("id_voie", F.col("nom_voie").alias("_street_name"))
     j = req.join(per_street, "id_voie", "left").join(names, "id_voie", "left").join(counts, "id_voie", "left")
     outcome = F.coalesce(
@@ -368,7 +368,7 @@ def rename_street(
         .when(F.col("_street_name").eqNullSafe(F.col("new_nom_voie")), F.lit("unchanged"))
         .otherwise(F.lit("applied")),
     )
-    j = j.withColumn("outcome", outcome)
+    j = written(j.withColumn("outcome", outcome), "street-renames")
     report = j.select(
         "request_id",
         "id",
@@ -388,7 +388,8 @@ def rename_street(
         ]
     )
     touched = applied.select("id_voie", F.lit(True).alias("_touch"))
-    a = reg.adresse.join(touched, "id_voie", "left")
+    others, possible = split_by_keys(reg.adresse, touched, "id_voie")
+    a = possible.join(touched, "id_voie", "left")
     adresse = a.select(
         *[
             F.when(F.col("_touch").isNotNull(), stamp).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
@@ -397,7 +398,8 @@ def rename_street(
         ]
     )
     departments = applied.select(department_code(F.substring_index("id_voie", "_", 1)).alias("code_departement"))
-    return reg.replace(voie=voie, adresse=adresse).touching(departments, "voie", "adresse"), report
+    renamed = reg.replace(voie=voie).merged("adresse", others.select(*ADDRESS_COLUMNS), adresse)
+    return renamed.touching(departments, "voie", "adresse"), report
 
 
 def delete_incomplete(reg: Registry, fields: list[str] | None = None) -> tuple[Registry, DataFrame]:
