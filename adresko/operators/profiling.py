@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresko.functions.text import clean_text, is_blank
+from adresko.plans.repeats import split_by_repeats
 from adresko.schema import REGISTRY_COLUMNS, REGISTRY_KEYS
 
 
@@ -158,7 +159,9 @@ def missing_values(raw: DataFrame) -> DataFrame:
 
 
 def _group_stats(df: DataFrame, key: list[str], name: str) -> DataFrame:
-    groups = df.groupBy(*key).agg(_count().alias("n"))
+    # Whole rows are compared only where their hash comes twice; the others are groups of one.
+    alone, several = split_by_repeats(df, F.xxhash64(*key))
+    groups = alone.select(F.lit(1).cast("long").alias("n")).unionByName(several.groupBy(*key).agg(_count().alias("n")).select("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
         _count().alias("distinct_keys"),
